@@ -23,12 +23,13 @@ EDIT_FIELDS = ("revision", "article_id", "rev_id", "article_title", "edit_ts", "
 # Column order of a typed edit row.
 EDIT_COLUMNS = EDIT_FIELDS
 
-# Historic edit time as written in dumps, and the producer's send-time stamp.
+# Historic edit time as written in dumps, and the producer's send-time stamp. Shapes end in
+# \z, not $, because $ also matches before a trailing carriage return.
 EDIT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
-EDIT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+EDIT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 STAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
-STAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DIGITS_SHAPE = r"^[0-9]+$"
+STAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DIGITS_SHAPE = r"^[0-9]+\z"
 
 # Reasons a revision line is rejected, in the order they are checked.
 LINE_REJECT_REASONS = ("tokens", "tag", "article_id", "rev_id", "edit_ts")

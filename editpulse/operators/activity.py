@@ -127,16 +127,30 @@ def editor_kind_per_day(edits: DataFrame) -> DataFrame:
 def user_rate_zscore_flags(per_second: DataFrame, z: float = 3.0) -> DataFrame:
     """Seconds where a user edits more than ``z`` population deviations above their own mean.
 
-    Per-user statistics are a partial aggregation joined back on username. The join does not put a
-    whole user in one task: adaptive execution splits a hot user's partition.
+    The test ``c > mean + z * std`` is decided exactly on integer sums, as
+    ``n*c - S > 0 and (n*c - S)^2 > z^2 * (n*Q - S^2)`` with ``n`` active seconds, ``S`` the sum and
+    ``Q`` the sum of squares, so a user with equal counts is never flagged by rounding. Per-user
+    sums are a partial aggregation joined back on username; adaptive execution splits the
+    partition of a hot user in that join.
     """
+    big = "decimal(38,0)"
     stats = per_second.groupBy("username").agg(
-        F.avg(COUNT).alias("mean_count"), F.stddev_pop(COUNT).alias("std_count")
+        F.count(F.lit(1)).cast(big).alias("_n"),
+        F.sum(COUNT).cast(big).alias("_s"),
+        F.sum(F.col(COUNT) * F.col(COUNT)).cast(big).alias("_q"),
+        F.avg(COUNT).alias("mean_count"),
+        F.stddev_pop(COUNT).alias("std_count"),
     )
+    lhs = F.col("_n") * F.col(COUNT).cast(big) - F.col("_s")
+    spread = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
+    z2 = F.lit(float(z) * float(z)).cast("decimal(38,10)")
     return (
         per_second.join(stats, "username")
-        .filter(F.col(COUNT) > F.col("mean_count") + F.lit(z) * F.col("std_count"))
-        .select("username", "edit_time", COUNT, "mean_count", "std_count")
+        .filter((lhs > 0) & (lhs * lhs > z2 * spread))
+        .select(
+            "username", "edit_time", COUNT, "mean_count",
+            F.when(spread == 0, F.lit(0.0)).otherwise(F.col("std_count")).alias("std_count"),
+        )
     )
 
 
