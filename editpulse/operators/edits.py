@@ -172,29 +172,30 @@ MESSAGE_KEY = ("partition", "offset")
 STAMPED_EDIT_COLUMNS = (*MESSAGE_KEY, *L.EDIT_COLUMNS, "ingest_ts")
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Messages with typed edit fields, ``ingest_ts`` and ``reason``, NULL for valid ones."""
+def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages with typed edit fields, ``ingest_ts`` and ``reason``, NULL for valid ones.
+
+    ``keep`` names further input columns to carry along, such as the broker ``timestamp``.
+    """
     df = _with_tokens(messages, L.message_text("value"))
     t = F.col("_tokens")
     fields = L.edit_fields(t)
-    extra = [c for c in ("arrival",) if c in messages.columns]
     return df.select(
         *MESSAGE_KEY,
         "value",
-        *extra,
+        *keep,
         *[fields[c].alias(c) for c in L.EDIT_COLUMNS],
         L.message_stamp(t).alias("ingest_ts"),
         L.message_reject_reason("value", t).alias("reason"),
     )
 
 
-def parse_stream_messages(messages: DataFrame) -> DataFrame:
+def parse_stream_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid messages as typed edits stamped with ``ingest_ts``; works on batch and stream input."""
-    extra = [c for c in ("arrival",) if c in messages.columns]
     return (
-        classify_messages(messages)
+        classify_messages(messages, keep)
         .filter(F.col("reason").isNull())
-        .select(*STAMPED_EDIT_COLUMNS, *extra)
+        .select(*STAMPED_EDIT_COLUMNS, *keep)
     )
 
 

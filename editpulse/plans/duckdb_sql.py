@@ -294,3 +294,35 @@ SELECT username, edit_time, edit_count FROM store WHERE username IN (SELECT user
 LOOKUP_LATEST_FLAGGED_USER_SQL = STORE_CTE + """
 SELECT username, edit_time, edit_count FROM store WHERE username IN (SELECT username FROM latest_user)
 """
+
+# The relational flagged-users table after loading the burst flags (threshold 100) into it.
+NEW_FLAGS_CTE = VALID_EDITS_CTE + """
+, new_flags AS (
+  SELECT username, edit_time AS edit_timestamp, CAST(edit_count AS INTEGER) AS editcount
+  FROM per_user_second WHERE edit_count > 100)
+, stored AS (
+  SELECT username, CAST(edit_timestamp AS TIMESTAMP) AS edit_timestamp, editcount FROM flagged_users)
+"""
+
+FLAGGED_USERS_AFTER_APPEND_SQL = NEW_FLAGS_CTE + "SELECT * FROM stored UNION ALL SELECT * FROM new_flags"
+
+FLAGGED_USERS_AFTER_MERGE_SQL = NEW_FLAGS_CTE + """
+SELECT * FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM new_flags n WHERE n.username = s.username AND n.edit_timestamp = s.edit_timestamp)
+UNION ALL SELECT * FROM new_flags
+"""
+
+FLAGGED_USERS_AFTER_OVERWRITE_SQL = NEW_FLAGS_CTE + "SELECT * FROM new_flags"
+
+# The serving store after writing the stream's per-user, per-second counts as a new batch.
+STORE_AFTER_NEW_COUNTS_SQL = STAMPED_EDITS_CTE + """
+, store AS (
+  SELECT username, edit_time, arg_max(edit_count, batch_id) AS edit_count
+  FROM user_second_writes GROUP BY username, edit_time)
+, fresh AS (
+  SELECT username, strftime(edit_time, '%Y-%m-%d %H:%M:%S') AS edit_time, edit_count
+  FROM per_user_ingest_second)
+SELECT * FROM store s
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.username = s.username AND f.edit_time = s.edit_time)
+UNION ALL SELECT * FROM fresh
+"""

@@ -48,6 +48,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a write log with their ``batch_id``."""
-    return spark.read.parquet(path)
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All rows of a write log with their ``batch_id``.
+
+    With ``schema`` (the logged columns, without ``batch_id``) a log that holds no rows yet reads as
+    an empty table instead of failing.
+    """
+    if schema is None:
+        return spark.read.parquet(path)
+    full = f"{schema}, batch_id bigint"
+    try:
+        return spark.read.schema(full).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], full)
