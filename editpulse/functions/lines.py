@@ -119,7 +119,7 @@ def line_reject_reason(text: Column | str) -> Column:
 
 def message_text(value: Column | str) -> Column:
     """Message bytes as text with every line feed removed, so both stamp layouts parse alike."""
-    return F.regexp_replace(_c(value).cast("string"), "\n", "")
+    return F.replace(_c(value).cast("string"), F.lit("\n"), F.lit(""))
 
 
 def message_stamp(tokens: Column) -> Column:

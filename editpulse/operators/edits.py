@@ -21,8 +21,14 @@ def revision_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(L.is_revision_line("value"))
 
 
-def _with_tokens(df: DataFrame, text: Column) -> DataFrame:
-    return df.withColumn("_tokens", L.split_tokens(text))
+def _parsed_once(df: DataFrame, carry: list[str], tokens, fields) -> DataFrame:
+    """Split each row once and derive all fields from the tokens in one generator step.
+
+    Filters on the derived columns (``reason IS NULL``) stay above the generator, so Catalyst cannot
+    push them down and re-split the text inside every check.
+    """
+    split = df.select(*carry, F.inline(F.array(F.struct(tokens.alias("_tokens")))))
+    return split.select(*carry, F.inline(F.array(F.struct(*fields(F.col("_tokens"))))))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -30,16 +36,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     One pass yields both the edits and the rejects, so a load can write both from a single scan.
     """
-    rev = _with_tokens(revision_lines(lines), F.col("value"))
-    t = F.col("_tokens")
-    fields = L.edit_fields(t)
-    reason = L.first_broken(L.edit_checks(t))
-    return rev.select(
-        *[F.col(c) for c in LINE_KEY],
-        "value",
-        *[fields[c].alias(c) for c in L.EDIT_COLUMNS],
-        reason.alias("reason"),
-    )
+
+    def fields(t):
+        f = L.edit_fields(t)
+        return [*[f[c].alias(c) for c in L.EDIT_COLUMNS], L.first_broken(L.edit_checks(t)).alias("reason")]
+
+    return _parsed_once(revision_lines(lines), [*LINE_KEY, "value"], L.split_tokens("value"), fields)
 
 
 def typed_edit_events(lines: DataFrame) -> DataFrame:
@@ -64,9 +66,11 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 def edit_log_table(lines: DataFrame) -> DataFrame:
     """Revision lines cut into seven unchecked text columns, as the raw edit-log store takes them."""
     names = ("revision", "article_id", "rev_id", "article_title", "edittimestamp", "username", "user_id")
-    rev = _with_tokens(revision_lines(lines), F.col("value"))
-    return rev.select(
-        *LINE_KEY, *[L.token(F.col("_tokens"), i).alias(n) for i, n in enumerate(names)]
+    return _parsed_once(
+        revision_lines(lines),
+        list(LINE_KEY),
+        L.split_tokens("value"),
+        lambda t: [L.token(t, i).alias(n) for i, n in enumerate(names)],
     )
 
 
@@ -177,17 +181,17 @@ def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
     ``keep`` names further input columns to carry along, such as the broker ``timestamp``.
     """
-    df = _with_tokens(messages, L.message_text("value"))
-    t = F.col("_tokens")
-    fields = L.edit_fields(t)
-    return df.select(
-        *MESSAGE_KEY,
-        "value",
-        *keep,
-        *[fields[c].alias(c) for c in L.EDIT_COLUMNS],
-        L.message_stamp(t).alias("ingest_ts"),
-        L.message_reject_reason("value", t).alias("reason"),
-    )
+
+    def fields(t):
+        f = L.edit_fields(t)
+        return [
+            *[f[c].alias(c) for c in L.EDIT_COLUMNS],
+            L.message_stamp(t).alias("ingest_ts"),
+            L.message_reject_reason("value", t).alias("reason"),
+        ]
+
+    carry = [*MESSAGE_KEY, "value", *[c for c in keep if c != "value"]]
+    return _parsed_once(messages, carry, L.split_tokens(L.message_text("value")), fields)
 
 
 def parse_stream_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from editpulse.sources import tables
 
 def stamped_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return edits.parse_stream_messages(tables.edit_messages(spark, tables_dir).drop("arrival"))
+    return edits.parse_stream_messages(tables.edit_messages(spark, tables_dir))
 
 
 def parse_stream_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def parse_stream_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that cannot be parsed, with the reason."""
     use_utc(spark)
-    return edits.quarantine_bad_messages(tables.edit_messages(spark, tables_dir).drop("arrival"))
+    return edits.quarantine_bad_messages(tables.edit_messages(spark, tables_dir))
 
 
 def edits_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,16 +36,19 @@ def dump_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def edit_messages(spark: SparkSession, base: str) -> DataFrame:
-    """The stored edit stream in broker layout, with ``arrival``: its position in arrival order.
+    """The stored edit stream in broker layout."""
+    return read_table(spark, base, EDIT_MESSAGES).select(
+        "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"
+    )
+
 
-    Rows of the stored table are in arrival order; ``arrival`` keeps that order once Spark splits
-    the file into parallel tasks.
+def edit_messages_in_arrival_order(spark: SparkSession, base: str) -> DataFrame:
+    """The stored edit stream with ``arrival``, each message's position in arrival order.
+
+    Rows of the stored table are in arrival order; ``arrival`` (the row's index in its file) keeps
+    that order once Spark splits the file into parallel tasks.
     """
-    df = read_table(spark, base, EDIT_MESSAGES)
-    return df.select(
-        "key", "value", "topic", "partition", "offset", "timestamp", "timestampType",
-        F.col("_metadata.row_index").alias("arrival"),
-    )
+    return edit_messages(spark, base).withColumn("arrival", F.col("_metadata.row_index"))
 
 
 def user_second_writes(spark: SparkSession, base: str) -> DataFrame:
