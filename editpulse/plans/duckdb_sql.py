@@ -237,7 +237,7 @@ FROM plotted
 # The per-user, per-second serving store, resolved last-write-wins.
 STORE_CTE = """
 WITH store AS (
-  SELECT username, edit_time, arg_max(edit_count, batch_id) AS edit_count, max(batch_id) AS batch_id
+  SELECT username, edit_time, arg_max_null(edit_count, batch_id) AS edit_count, max(batch_id) AS batch_id
   FROM user_second_writes GROUP BY username, edit_time
 ), flagged AS (SELECT * FROM store WHERE edit_count > 100)
 , latest_user AS (SELECT username FROM flagged ORDER BY edit_time DESC, username LIMIT 1)
@@ -317,7 +317,7 @@ FLAGGED_USERS_AFTER_OVERWRITE_SQL = NEW_FLAGS_CTE + "SELECT * FROM new_flags"
 # The serving store after writing the stream's per-user, per-second counts as a new batch.
 STORE_AFTER_NEW_COUNTS_SQL = STAMPED_EDITS_CTE + """
 , store AS (
-  SELECT username, edit_time, arg_max(edit_count, batch_id) AS edit_count
+  SELECT username, edit_time, arg_max_null(edit_count, batch_id) AS edit_count
   FROM user_second_writes GROUP BY username, edit_time)
 , fresh AS (
   SELECT username, strftime(edit_time, '%Y-%m-%d %H:%M:%S') AS edit_time, edit_count
