@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editpulse.operators import activity, edits
+from editpulse.operators import activity, edits, sketches
 from editpulse.session import use_utc
 from editpulse.sources import tables
 
@@ -85,8 +85,6 @@ def threshold_for_flag_budget(spark: SparkSession, tables_dir: str, budget: int
 
 def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of per-user, per-second counts."""
-    from editpulse.operators import sketches
-
     return sketches.approx_count_quantiles(per_user_second(spark, tables_dir))
 
 
