@@ -35,11 +35,12 @@ def dump_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, DUMP_LINES).select("file_name", "line_no", "value")
 
 
+MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+
+
 def edit_messages(spark: SparkSession, base: str) -> DataFrame:
     """The stored edit stream in broker layout."""
-    return read_table(spark, base, EDIT_MESSAGES).select(
-        "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"
-    )
+    return read_table(spark, base, EDIT_MESSAGES).select(*MESSAGE_COLUMNS)
 
 
 def edit_messages_in_arrival_order(spark: SparkSession, base: str) -> DataFrame:
@@ -48,7 +49,8 @@ def edit_messages_in_arrival_order(spark: SparkSession, base: str) -> DataFrame:
     Rows of the stored table are in arrival order; ``arrival`` (the row's index in its file) keeps
     that order once Spark splits the file into parallel tasks.
     """
-    return edit_messages(spark, base).withColumn("arrival", F.col("_metadata.row_index"))
+    stored = read_table(spark, base, EDIT_MESSAGES)
+    return stored.select(*MESSAGE_COLUMNS, F.col("_metadata.row_index").alias("arrival"))
 
 
 def user_second_writes(spark: SparkSession, base: str) -> DataFrame:
