@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions import lines as L
+from editpulse.session import broadcast_if_small
 
 COUNT = "edit_count"
 
@@ -196,3 +197,59 @@ def threshold_for_flag_budget(counts: DataFrame, budget: int = 100) -> DataFrame
             F.coalesce(F.col("b.flagged"), F.lit(0)).cast("bigint").alias("flagged"),
         )
     )
+
+
+def edit_sessions(per_second: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Each user's editing sessions: runs of active seconds with no idle stretch longer than ``gap``.
+
+    Built on ``session_window`` over per-user, per-second counts, so a user's raw edits are
+    summed per second before sessions are merged.
+    """
+    return (
+        per_second.groupBy("username", F.session_window("edit_time", gap).alias("s"))
+        .agg(
+            F.min("edit_time").alias("session_start"),
+            F.max("edit_time").alias("last_edit"),
+            F.sum(COUNT).alias("edits"),
+            F.count(F.lit(1)).alias("active_seconds"),
+        )
+        .drop("s")
+    )
+
+
+DEFAULT_SWEEP = (1, 2, 5, 10, 20, 50, 100)
+
+
+def threshold_sweep(per_second: DataFrame, denylist: DataFrame, thresholds=DEFAULT_SWEEP) -> DataFrame:
+    """For each threshold: flagged user seconds, flagged users, and flagged users on the denylist.
+
+    One aggregation of conditional counts over per-second counts and per-user peaks answers every
+    threshold at once; the denylist is matched exactly and broadcast only after a size check.
+    """
+    names = broadcast_if_small(denylist.select("username").distinct().withColumn("blocked", F.lit(True)))
+    peaks = per_second.groupBy("username").agg(F.max(COUNT).alias("v"))
+    users = peaks.join(names, "username", "left").select(
+        F.lit("user").alias("kind"), "v", F.coalesce("blocked", F.lit(False)).alias("blocked")
+    )
+    seconds = per_second.select(F.lit("second").alias("kind"), F.col(COUNT).alias("v"), F.lit(False).alias("blocked"))
+    both = seconds.unionByName(users)
+    aggs = []
+    for i, t in enumerate(thresholds):
+        above = F.col("v") > t
+        aggs += [
+            F.count_if((F.col("kind") == "second") & above).alias(f"s{i}"),
+            F.count_if((F.col("kind") == "user") & above).alias(f"u{i}"),
+            F.count_if((F.col("kind") == "user") & F.col("blocked") & above).alias(f"b{i}"),
+        ]
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(int(t)).cast("bigint").alias("threshold"),
+                F.col(f"s{i}").alias("flagged_seconds"),
+                F.col(f"u{i}").alias("flagged_users"),
+                F.col(f"b{i}").alias("flagged_users_blocked"),
+            )
+            for i, t in enumerate(thresholds)
+        ]
+    )
+    return both.agg(*aggs).select(F.inline(rows))

@@ -326,3 +326,27 @@ SELECT * FROM store s
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.username = s.username AND f.edit_time = s.edit_time)
 UNION ALL SELECT * FROM fresh
 """
+
+# Editing sessions per user: a new session starts after an idle stretch longer than 30 minutes.
+EDIT_SESSIONS_SQL = VALID_EDITS_CTE + """
+, marked AS (
+  SELECT *, CASE WHEN edit_time - lag(edit_time) OVER (PARTITION BY username ORDER BY edit_time)
+                      <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM per_user_second)
+, numbered AS (SELECT *, sum(starts) OVER (PARTITION BY username ORDER BY edit_time) AS session FROM marked)
+SELECT username, min(edit_time) AS session_start, max(edit_time) AS last_edit,
+       sum(edit_count)::BIGINT AS edits, count(*) AS active_seconds
+FROM numbered GROUP BY username, session
+"""
+
+# Flagged seconds, users and denylisted users for thresholds 1, 2, 5, 10, 20, 50 and 100.
+THRESHOLD_SWEEP_SQL = VALID_EDITS_CTE + """
+, peaks AS (SELECT username, max(edit_count) AS peak FROM per_user_second GROUP BY username)
+, t AS (SELECT unnest([1, 2, 5, 10, 20, 50, 100])::BIGINT AS threshold)
+SELECT threshold,
+       (SELECT count(*) FROM per_user_second WHERE edit_count > threshold) AS flagged_seconds,
+       (SELECT count(*) FROM peaks WHERE peak > threshold) AS flagged_users,
+       (SELECT count(*) FROM peaks WHERE peak > threshold
+          AND username IN (SELECT username FROM blocked_users)) AS flagged_users_blocked
+FROM t
+"""

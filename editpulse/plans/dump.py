@@ -131,3 +131,13 @@ def load_audit_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dump file: lines, revisions, valid edits, rejects, edit-time range."""
     use_utc(spark)
     return edits.load_audit_per_file(tables.dump_lines(spark, tables_dir))
+
+
+def edit_sessions(spark: SparkSession, tables_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Each user's editing sessions over the dump, split by an idle gap."""
+    return activity.edit_sessions(per_user_second(spark, tables_dir), gap)
+
+
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged seconds, flagged users and denylisted flagged users for a range of thresholds."""
+    return activity.threshold_sweep(per_user_second(spark, tables_dir), tables.blocked_users(spark, tables_dir))
