@@ -17,7 +17,6 @@ from conftest import tables_dir
 from editpulse.operators import reports, sketches
 from editpulse.plans import dump, loads, messages, relational
 from editpulse.sinks import files, jdbc
-from editpulse.sources import dump as dump_source
 
 DERBY = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -203,3 +202,15 @@ def test_sketch_error_bounds_against_exact(spark):
     assert all(abs(got[u] - true[u]) <= e * total for u in got)
     assert all(u in got for u, c in true.items() if c > kth + 2 * e * total)
     assert not any(true[u] < kth - 2 * e * total for u in got)
+
+
+def test_jdbc_writes_survive_rows_written_twice_by_a_retried_task(spark):
+    target = _derby_table(spark)
+    t = dt.datetime(2024, 1, 1, 0, 0, 1)
+    twice = [("A", t, 101), ("A", t, 101), ("B", t, 150)]
+    jdbc.append_rows(_flags(spark, twice), target)
+    jdbc.merge_rows(_flags(spark, [("B", t, 160), ("B", t, 160)]), target, relational.FLAGGED_USERS_KEY)
+    got = sorted(tuple(r) for r in relational.read_flagged_users(spark, target).collect())
+    assert got == [("A", t, 101), ("B", t, 160)]
+    jdbc.replace_rows(_flags(spark, twice), target)
+    assert relational.read_flagged_users(spark, target).count() == 2
