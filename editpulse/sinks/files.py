@@ -28,9 +28,11 @@ def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: li
 def archive_by_date(edits: DataFrame, path: str, date_column: str = "edit_date") -> None:
     """Append edits under one folder per date.
 
-    Rows are clustered by date first, so each task writes few files however many dates it sees.
+    Rows are rebalanced by date before the write: adaptive execution clusters each date into few
+    tasks (so few files per date) but splits a date that holds a large share of all rows across
+    several tasks, so a hot day is not written by one task.
     """
-    edits.repartition(date_column).write.mode("append").partitionBy(date_column).parquet(path)
+    edits.hint("rebalance", date_column).write.mode("append").partitionBy(date_column).parquet(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

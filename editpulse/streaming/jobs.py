@@ -324,9 +324,22 @@ KAFKA_ORDER = ("timestamp", "partition", "offset")
 
 
 def _newest_before(spark: SparkSession, newest_path: str, batch_id: int):
-    """Newest ingest time of all micro-batches before ``batch_id`` (None before the first)."""
-    earlier = files.read_batches(spark, newest_path, "newest timestamp").filter(F.col("batch_id") < batch_id)
-    return earlier.agg(F.max("newest")).first()[0]
+    """Newest ingest time of all micro-batches before ``batch_id`` (None before the first).
+
+    Each batch stores the running newest time, so only the previous batch's folder is read, however
+    long the stream has run.
+    """
+    if batch_id == 0:
+        return None
+    previous = spark.read.schema("newest timestamp").parquet(f"{newest_path}/batch_id={batch_id - 1}")
+    return previous.agg(F.max("newest")).first()[0]
+
+
+def _write_newest(stamped: DataFrame, newest_path: str, batch_id: int, before) -> None:
+    """Store the running newest ingest time after this batch."""
+    mine = F.max("ingest_ts")
+    running = mine if before is None else F.greatest(mine, F.lit(before).cast("timestamp"))
+    files.write_batch(stamped.agg(running.alias("newest")), newest_path, batch_id)
 
 
 def run_drop_retries(
@@ -374,7 +387,7 @@ def run_drop_retries(
             )
             firsts = firsts.join(seen.select("value"), "value", "left_anti")
         files.write_batch(firsts, table, batch_id)
-        files.write_batch(stamped.agg(F.max("ingest_ts").alias("newest")), newest_path, batch_id)
+        _write_newest(stamped, newest_path, batch_id, newest)
 
     q = _start(messages, name, f"{out}/_checkpoint", trigger, write, mode="append")
     return StreamJob(spark, [q], {"table": table, "newest": newest_path}, None, [name])
@@ -401,7 +414,7 @@ def run_late_rows(
     def write(batch: DataFrame, batch_id: int) -> None:
         stamped = edits.parse_stream_messages(batch)
         horizon = _newest_before(spark, newest_path, batch_id)
-        files.write_batch(stamped.agg(F.max("ingest_ts").alias("newest")), newest_path, batch_id)
+        _write_newest(stamped, newest_path, batch_id, horizon)
         if horizon is not None:
             mark = F.lit(horizon).cast("timestamp") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
             late = stamped.filter(F.col("ingest_ts") < mark).withColumn(
