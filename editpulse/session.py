@@ -23,11 +23,12 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. Only a local-mode session (one machine, as in tests)
-    without that setting gets a fresh temporary folder; a cluster session must name a shared folder,
-    because executors on other machines cannot see a machine-local one.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a local-mode
+    session (one machine, as in tests) without that setting gets a fresh temporary folder; a cluster
+    session must name a shared folder, because executors on other machines cannot see a
+    machine-local one.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master
