@@ -6,7 +6,6 @@ import datetime as dt
 import math
 import os
 import sys
-import tempfile
 import time
 from pathlib import Path
 
@@ -32,7 +31,6 @@ def tables_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="editpulse-test-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("editpulse-tests")
@@ -40,12 +38,9 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", scratch)
-        .config("spark.sql.streaming.checkpointLocation", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
 
