@@ -14,6 +14,35 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+# Session settings for large inputs. Adaptive execution re-plans joins from runtime sizes, splits
+# skewed join partitions (a bot holding a large share of rows) and merges small shuffle partitions,
+# so the initial partition count can be generous. Scan splits of 256 MB keep tasks few but small
+# enough to parse in memory.
+SCALE_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def create_session(app_name: str = "editpulse", master: str | None = None, **overrides: str) -> SparkSession:
+    """A session with :data:`SCALE_SETTINGS`, plus ``overrides`` (setting name to value).
+
+    ``spark.checkpoint.dir`` must point at shared storage on a cluster; see :func:`shared_dir`.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    for key, value in {**SCALE_SETTINGS, **overrides}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session clock to UTC: dates, seconds and stamps in this library are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
