@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from editpulse.operators import activity, edits
@@ -323,23 +324,56 @@ REJECT_SCHEMA = "partition int, offset bigint, value binary, reason string"
 KAFKA_ORDER = ("timestamp", "partition", "offset")
 
 
-def _newest_before(spark: SparkSession, newest_path: str, batch_id: int):
-    """Newest ingest time of all micro-batches before ``batch_id`` (None before the first).
+NEWEST_SCHEMA = "newest timestamp, first_live bigint"
+
+
+def _batches_glob(path: str, ids) -> str:
+    """A path pattern naming exactly the given batch folders of a write log."""
+    return f"{path}/batch_id={{{','.join(str(i) for i in ids)}}}"
+
 
-    Each batch stores the running newest time, so only the previous batch's folder is read, however
-    long the stream has run.
+def _previous_marks(spark: SparkSession, newest_path: str, batch_id: int):
+    """``(newest, first_live)`` stored by the previous micro-batch, or ``(None, 0)`` before the first.
+
+    ``newest`` is the running newest ingest time of all earlier batches; ``first_live`` the first
+    batch that may still hold messages inside the watermark horizon. Only the previous batch's
+    folder is read, however long the stream has run.
     """
     if batch_id == 0:
-        return None
-    previous = spark.read.schema("newest timestamp").parquet(f"{newest_path}/batch_id={batch_id - 1}")
-    return previous.agg(F.max("newest")).first()[0]
+        return None, 0
+    row = spark.read.schema(NEWEST_SCHEMA).parquet(f"{newest_path}/batch_id={batch_id - 1}").first()
+    return (None, 0) if row is None else (row.newest, row.first_live)
+
+
+def _newest_before(spark: SparkSession, newest_path: str, batch_id: int):
+    """Newest ingest time of all micro-batches before ``batch_id`` (None before the first)."""
+    return _previous_marks(spark, newest_path, batch_id)[0]
 
 
-def _write_newest(stamped: DataFrame, newest_path: str, batch_id: int, before) -> None:
-    """Store the running newest ingest time after this batch."""
+def _first_live(spark: SparkSession, newest_path: str, start: int, batch_id: int, horizon) -> int:
+    """First batch in ``[start, batch_id)`` whose running newest time reaches ``horizon``.
+
+    Running newest times never decrease, so earlier batches hold only messages older than the
+    horizon. The batches read are those since the previous answer: a handful for a delay of a few
+    micro-batches.
+    """
+    if horizon is None or start >= batch_id:
+        return start
+    marks = (
+        spark.read.option("basePath", newest_path)
+        .schema(NEWEST_SCHEMA + ", batch_id bigint")
+        .parquet(_batches_glob(newest_path, range(start, batch_id)))
+    )
+    first = marks.filter(F.col("newest") >= F.lit(horizon).cast("timestamp")).agg(F.min("batch_id")).first()[0]
+    return batch_id if first is None else int(first)
+
+
+def _write_marks(stamped: DataFrame, newest_path: str, batch_id: int, before, first_live: int) -> None:
+    """Store the running newest ingest time after this batch, and the first live batch."""
     mine = F.max("ingest_ts")
     running = mine if before is None else F.greatest(mine, F.lit(before).cast("timestamp"))
-    files.write_batch(stamped.agg(running.alias("newest")), newest_path, batch_id)
+    marks = stamped.agg(running.alias("newest")).withColumn("first_live", F.lit(first_live).cast("bigint"))
+    files.write_batch(marks, newest_path, batch_id)
 
 
 def run_drop_retries(
@@ -355,9 +389,10 @@ def run_drop_retries(
     Copies are messages with identical bytes, so they share their ingest time. Each micro-batch
     keeps the first copy of every text in arrival order (``order``; broker time, partition, offset
     for Kafka) with a ``min_by`` aggregation, then drops texts already written by an earlier batch
-    with an anti join against the log. Only log rows within the watermark horizon are read: a copy
-    older than the horizon is late and is dropped, as the running counts drop it. A replayed batch
-    sees only earlier batches, so it writes the same rows again.
+    with an anti join against the log. A copy older than the watermark horizon is late and is
+    dropped, as the running counts drop it, so only the log's batches that can hold messages inside
+    the horizon are read, by name. A replayed batch sees only earlier batches, so it writes the
+    same rows again.
     """
     spark = messages.sparkSession
     table, newest_path = f"{out}/table", f"{out}/newest"
@@ -372,22 +407,29 @@ def run_drop_retries(
             stamped.unpersist()
 
     def _write_firsts(stamped: DataFrame, batch_id: int) -> None:
-        newest = _newest_before(spark, newest_path, batch_id)
+        newest, live_from = _previous_marks(spark, newest_path, batch_id)
+        current = stamped
         if newest is not None:
-            horizon = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-            current = stamped.filter(F.col("ingest_ts") >= horizon)
-        else:
-            current = stamped
+            horizon_ts = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+            horizon = spark.range(1).select(horizon_ts.alias("h")).first()[0]
+            live_from = _first_live(spark, newest_path, live_from, batch_id, horizon)
+            current = stamped.filter(F.col("ingest_ts") >= horizon_ts)
         firsts = current.groupBy("value").agg(
             F.min_by(F.struct(*cols), F.struct(*order)).alias("r")
         ).select("value", *[F.col(f"r.{c}").alias(c) for c in cols])
-        if newest is not None:
-            seen = files.read_batches(spark, table, f"value binary, {DEDUP_SCHEMA}").filter(
-                (F.col("batch_id") < batch_id) & (F.col("ingest_ts") >= horizon)
-            )
-            firsts = firsts.join(seen.select("value"), "value", "left_anti")
+        if newest is not None and live_from < batch_id:
+            try:
+                seen = (
+                    spark.read.schema(f"value binary, {DEDUP_SCHEMA}")
+                    .parquet(_batches_glob(table, range(live_from, batch_id)))
+                    .filter(F.col("ingest_ts") >= horizon_ts)
+                    .select("value")
+                )
+                firsts = firsts.join(seen, "value", "left_anti")
+            except AnalysisException:
+                pass
         files.write_batch(firsts, table, batch_id)
-        _write_newest(stamped, newest_path, batch_id, newest)
+        _write_marks(stamped, newest_path, batch_id, newest, live_from)
 
     q = _start(messages, name, f"{out}/_checkpoint", trigger, write, mode="append")
     return StreamJob(spark, [q], {"table": table, "newest": newest_path}, None, [name])
@@ -414,7 +456,7 @@ def run_late_rows(
     def write(batch: DataFrame, batch_id: int) -> None:
         stamped = edits.parse_stream_messages(batch)
         horizon = _newest_before(spark, newest_path, batch_id)
-        _write_newest(stamped, newest_path, batch_id, horizon)
+        _write_marks(stamped, newest_path, batch_id, horizon, 0)
         if horizon is not None:
             mark = F.lit(horizon).cast("timestamp") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
             late = stamped.filter(F.col("ingest_ts") < mark).withColumn(

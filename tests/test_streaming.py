@@ -205,3 +205,29 @@ def test_daily_counts_replace_target_each_batch(spark, delay):
     final = {u: n for u, _, n in snapshots[-1]}
     assert 3 <= final["A"] <= 4 and final["B"] == 3
     assert len(snapshots) >= len(FOUR_BATCHES)
+
+
+def test_dedup_over_many_batches_reads_only_live_batches(spark):
+    # Made-up stream: batch k carries ingest seconds 5k..5k+4 and a retry of the previous batch's
+    # last message, which is still inside the 10 s horizon and must be recognised as seen.
+    staging = Staging()
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    sent = []
+    for k in range(8):
+        batch = [message(f"U{k}", 5 * k + i, 100 * k + i) for i in range(5)]
+        if k > 0:
+            batch.append(message(f"U{k - 1}", 5 * (k - 1) + 4, 100 * (k - 1) + 4))
+        sent.extend(batch)
+        staging.add(batch)
+    job = jobs.run_drop_retries(stream_of(spark, staging), out, trigger=ONCE).await_done()
+    got = sorted(r.offset for r in jobs.read_deduplicated(spark, job.outputs["table"]).collect())
+    seen, want = set(), []
+    for offset, v in enumerate(sent):
+        if v not in seen:
+            seen.add(v)
+            want.append(offset)
+    assert got == want
+    # Before batch 7 the newest ingest second is 34, so the horizon is 24: batch 4 (newest 24) is
+    # the first batch that can still hold live messages, and only batches 4 to 6 are read.
+    marks = spark.read.parquet(job.outputs["newest"]).orderBy("batch_id").collect()
+    assert marks[-1].first_live == 4
