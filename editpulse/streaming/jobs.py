@@ -244,6 +244,23 @@ def run_burst_flags(
     return StreamJob(spark, [q], {"user_seconds": seconds, "flags": flags}, listener, [name])
 
 
+def running_user_and_second_counts(messages: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Cumulative edits per (username, ingest second) and per ingest second, in one aggregation.
+
+    Every message counts once under its username and once under a NULL username; rows with a NULL
+    username are the per-second totals (valid usernames are never NULL). The ingest time stays the
+    watermarked grouping column, so the state of closed seconds is dropped for both.
+    """
+    keyed = parsed(messages, delay).withColumn(
+        "key_user", F.explode(F.array(F.col("username"), F.lit(None).cast("string")))
+    )
+    return (
+        keyed.groupBy("key_user", "ingest_ts")
+        .agg(F.count(F.lit(1)).alias(COUNT))
+        .select(F.col("key_user").alias("username"), F.col("ingest_ts").alias("edit_time"), COUNT)
+    )
+
+
 def run_count_fanout(
     messages: DataFrame,
     out: str,
@@ -254,24 +271,39 @@ def run_count_fanout(
 ) -> StreamJob:
     """Keep four serving tables current from one stream.
 
-    ``totals`` (edits per ingest second, tagged ``global_id = 'a'``), ``user_seconds`` and ``flags``
-    (per user and second, and those above ``threshold``) and ``users`` (per user). Update mode emits
-    only keys that changed, so a per-user total cannot be summed from per-second updates; the
-    totals, the per-second counts and the per-user counts are therefore three queries over the same
-    source, each with its own checkpoint. Per-user totals keep late messages, as they need no
-    watermark.
+    ``user_seconds`` and ``flags`` (per user and second, and those above ``threshold``), ``totals``
+    (edits per ingest second, tagged ``global_id = 'a'``) and ``users`` (per user). The first three
+    come from one stateful aggregation (:func:`running_user_and_second_counts`) split in
+    ``foreachBatch``. Per-user totals keep late messages, which the watermarked aggregation drops,
+    so they are a second query over the same source with its own checkpoint.
     """
-    flag_job = run_burst_flags(messages, out, threshold, delay, trigger, f"{name}_user_seconds")
-    totals = running_second_counts(messages, delay).withColumn("global_id", F.lit("a"))
+    spark = messages.sparkSession
+    listener = _listener(spark)
+    seconds, flags, totals = f"{out}/user_seconds", f"{out}/flags", f"{out}/totals"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            per_user = batch.filter(F.col("username").isNotNull())
+            files.write_batch(per_user, seconds, batch_id)
+            files.write_batch(activity.flag_bursts(per_user, threshold), flags, batch_id)
+            per_second = batch.filter(F.col("username").isNull()).select(
+                "edit_time", COUNT, F.lit("a").alias("global_id")
+            )
+            files.write_batch(per_second, totals, batch_id)
+        finally:
+            batch.unpersist()
+
+    counts = running_user_and_second_counts(messages, delay)
+    q_counts = _start(counts, f"{name}_counts", f"{out}/_checkpoint", trigger, write)
     users = running_user_totals(messages)
-    q_totals = _start(totals, f"{name}_totals", f"{out}/_checkpoint_totals", trigger, _log_writer(f"{out}/totals"))
     q_users = _start(users, f"{name}_users", f"{out}/_checkpoint_users", trigger, _log_writer(f"{out}/users"))
     return StreamJob(
-        messages.sparkSession,
-        [*flag_job.queries, q_totals, q_users],
-        {**flag_job.outputs, "totals": f"{out}/totals", "users": f"{out}/users"},
-        flag_job.late_rows,
-        [*flag_job.names, f"{name}_totals", f"{name}_users"],
+        spark,
+        [q_counts, q_users],
+        {"user_seconds": seconds, "flags": flags, "totals": totals, "users": f"{out}/users"},
+        listener,
+        [f"{name}_counts", f"{name}_users"],
     )
 
 

@@ -130,6 +130,7 @@ def test_restart_from_checkpoint_equals_one_run(spark):
     assert {r.username: r.edit_count for r in users.collect()} == {"A": 4, "B": 3}
     totals = jobs.read_latest(spark, f"{out_one}/totals", ["edit_time"], jobs.TOTALS_SCHEMA).collect()
     assert {r.global_id for r in totals} == {"a"}
+    assert {int((r.edit_time - BASE).total_seconds()): r.edit_count for r in totals} == {1: 3, 60: 1, 61: 1, 62: 1}
 
 
 def test_window_counts_sliding(spark):
