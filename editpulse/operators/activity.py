@@ -155,23 +155,68 @@ def user_rate_zscore_flags(per_second: DataFrame, z: float = 3.0) -> DataFrame:
     )
 
 
+def merge_runs(points: DataFrame, gap_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Merge each user's active seconds into runs where consecutive seconds are at most
+    ``gap_seconds`` apart: ``username, start_time, end_time, seconds, edits``.
+
+    Input: one row per ``(username, edit_time)`` with ``edit_count``. Exact, in two levels, so no
+    task ever orders all of one user's seconds:
+
+    1. Within each (user, time bucket of ``bucket_seconds``), runs are numbered by a window over at
+       most ``bucket_seconds`` rows.
+    2. A run that is neither the first nor the last of its bucket has closer neighbours inside the
+       bucket on both sides, so it is final. Only first and last runs can join runs of other
+       buckets; they are merged by a second window per user over at most two rows per active
+       bucket.
+
+    ``bucket_seconds`` must be at least ``gap_seconds``.
+    """
+    if bucket_seconds < gap_seconds:
+        raise ValueError("bucket_seconds must be at least gap_seconds")
+    pts = points.select(
+        "username",
+        F.unix_seconds("edit_time").alias("t"),
+        F.col(COUNT).alias("w"),
+    ).withColumn("b", F.floor(F.col("t") / bucket_seconds))
+    w1 = Window.partitionBy("username", "b").orderBy("t")
+    prev = F.lag("t").over(w1)
+    starts = F.when(prev.isNull() | (F.col("t") - prev > gap_seconds), 1).otherwise(0)
+    numbered = pts.withColumn("new", starts).withColumn(
+        "run", F.sum("new").over(w1.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    runs = numbered.groupBy("username", "b", "run").agg(
+        F.min("t").alias("s"), F.max("t").alias("e"), F.count(F.lit(1)).alias("n"), F.sum("w").alias("w")
+    )
+    runs = runs.withColumn("last_run", F.max("run").over(Window.partitionBy("username", "b")))
+    edge = (F.col("run") == 1) | (F.col("run") == F.col("last_run"))
+    interior = runs.filter(~edge).select("username", "s", "e", "n", "w")
+    w2 = Window.partitionBy("username").orderBy("s")
+    prev_end = F.lag("e").over(w2)
+    joins = F.when(prev_end.isNull() | (F.col("s") - prev_end > gap_seconds), 1).otherwise(0)
+    merged = (
+        runs.filter(edge)
+        .withColumn("new", joins)
+        .withColumn("grp", F.sum("new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("username", "grp")
+        .agg(F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"), F.sum("w").alias("w"))
+        .drop("grp")
+    )
+    return interior.unionByName(merged).select(
+        "username",
+        F.timestamp_seconds("s").alias("start_time"),
+        F.timestamp_seconds("e").alias("end_time"),
+        F.col("n").alias("seconds"),
+        F.col("w").alias("edits"),
+    )
+
+
 def burst_episodes(flags: DataFrame) -> DataFrame:
     """Runs of a user's flagged seconds exactly one second apart, as one episode each.
 
-    Gaps and islands: within a user, consecutive seconds share ``second - row_number``. The window
-    holds one user's flagged seconds, which are at most the seconds in the data's time span.
+    Uses :func:`merge_runs` with hour buckets, so a bot flagged for years is still split across
+    many tasks.
     """
-    w = Window.partitionBy("username").orderBy("edit_time")
-    sec = F.unix_seconds("edit_time")
-    island = flags.select(
-        "username", "edit_time", COUNT, (sec - F.row_number().over(w)).alias("island")
-    )
-    return island.groupBy("username", "island").agg(
-        F.min("edit_time").alias("start_time"),
-        F.max("edit_time").alias("end_time"),
-        F.count(F.lit(1)).alias("seconds"),
-        F.sum(COUNT).alias("edits"),
-    ).drop("island")
+    return merge_runs(flags, gap_seconds=1, bucket_seconds=3600)
 
 
 def threshold_for_flag_budget(counts: DataFrame, budget: int = 100) -> DataFrame:
@@ -199,21 +244,20 @@ def threshold_for_flag_budget(counts: DataFrame, budget: int = 100) -> DataFrame
     )
 
 
-def edit_sessions(per_second: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Each user's editing sessions: runs of active seconds with no idle stretch longer than ``gap``.
+def edit_sessions(per_second: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's editing sessions: runs of active seconds with no idle stretch longer than
+    ``gap_seconds`` (30 minutes by default).
 
-    Built on ``session_window`` over per-user, per-second counts, so a user's raw edits are
-    summed per second before sessions are merged.
+    Uses :func:`merge_runs` with day buckets over per-user, per-second counts, so raw edits are
+    summed per second first and no task orders a user's whole history.
     """
-    return (
-        per_second.groupBy("username", F.session_window("edit_time", gap).alias("s"))
-        .agg(
-            F.min("edit_time").alias("session_start"),
-            F.max("edit_time").alias("last_edit"),
-            F.sum(COUNT).alias("edits"),
-            F.count(F.lit(1)).alias("active_seconds"),
-        )
-        .drop("s")
+    runs = merge_runs(per_second, gap_seconds=gap_seconds, bucket_seconds=max(86400, gap_seconds))
+    return runs.select(
+        "username",
+        F.col("start_time").alias("session_start"),
+        F.col("end_time").alias("last_edit"),
+        "edits",
+        F.col("seconds").alias("active_seconds"),
     )
 
 

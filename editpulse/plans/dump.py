@@ -133,9 +133,9 @@ def load_audit_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edits.load_audit_per_file(tables.dump_lines(spark, tables_dir))
 
 
-def edit_sessions(spark: SparkSession, tables_dir: str, gap: str = "30 minutes") -> DataFrame:
+def edit_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Each user's editing sessions over the dump, split by an idle gap."""
-    return activity.edit_sessions(per_user_second(spark, tables_dir), gap)
+    return activity.edit_sessions(per_user_second(spark, tables_dir), gap_seconds)
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -190,3 +190,43 @@ def test_zscore_never_flags_constant_users(spark):
     df = spark.createDataFrame(rows, "username string, edit_time timestamp, edit_count bigint")
     got = [(r.username, r.edit_count) for r in activity.user_rate_zscore_flags(df).collect()]
     assert got == [("Spiky", 50)]
+
+
+def brute_force_runs(points, gap):
+    """Runs of each user's sorted seconds where neighbours are at most ``gap`` apart."""
+    out, by_user = [], {}
+    for user, t, w in points:
+        by_user.setdefault(user, []).append((t, w))
+    for user, pts in by_user.items():
+        pts.sort()
+        run = [pts[0]]
+        for t, w in pts[1:]:
+            if t - run[-1][0] <= gap:
+                run.append((t, w))
+            else:
+                out.append((user, run[0][0], run[-1][0], len(run), sum(x for _, x in run)))
+                run = [(t, w)]
+        out.append((user, run[0][0], run[-1][0], len(run), sum(x for _, x in run)))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("gap,bucket", [(1, 1), (1, 5), (3, 7), (10, 10), (10, 60)])
+def test_merge_runs_matches_brute_force_across_buckets(spark, gap, bucket):
+    import random
+
+    rnd = random.Random(gap * 100 + bucket)
+    points = set()
+    for user in ("bot", "person", "Zoë"):
+        t = 0
+        for _ in range(300 if user == "bot" else 40):
+            t += rnd.choice([1, 1, 1, 2, 3, gap, gap + 1, 25])
+            points.add((user, t))
+    rows = [(u, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=t), rnd.randint(1, 9)) for u, t in sorted(points)]
+    df = spark.createDataFrame(rows, "username string, edit_time timestamp, edit_count bigint")
+    got = sorted(
+        (r.username, int((r.start_time - dt.datetime(2024, 1, 1)).total_seconds()),
+         int((r.end_time - dt.datetime(2024, 1, 1)).total_seconds()), r.seconds, r.edits)
+        for r in activity.merge_runs(df, gap, bucket).collect()
+    )
+    want = brute_force_runs([(u, int((t - dt.datetime(2024, 1, 1)).total_seconds()), w) for u, t, w in rows], gap)
+    assert got == want
