@@ -35,7 +35,6 @@ SECOND_SCHEMA = "edit_time timestamp, edit_count bigint"
 TOTALS_SCHEMA = "edit_time timestamp, edit_count bigint, global_id string"
 USER_SCHEMA = "username string, edit_count bigint"
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, username string, edit_count bigint"
-DAILY_SCHEMA = "username string, edit_date date, edit_count bigint"
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 COUNT = "edit_count"
 
@@ -535,19 +534,18 @@ def run_daily_counts_to_table(
     trigger: dict = DEFAULT_TRIGGER,
     name: str = "daily_user_counts",
 ) -> StreamJob:
-    """Keep daily per-user counts in ``out/table`` and hand the full current counts to ``replace_table``.
+    """Hand the full current daily per-user counts to ``replace_table`` after each micro-batch.
 
-    After each micro-batch the changed counts are logged, the log is resolved to the full set of
-    current counts, and ``replace_table`` replaces a relational table's rows with them (for example
-    :func:`editpulse.sinks.jdbc.replace_rows`, which keeps the table's definition).
+    The aggregation runs in complete mode: the state store keeps every (user, day) count and each
+    micro-batch emits all of them, so no stored log is re-read. ``replace_table`` replaces a
+    relational table's rows with them (for example :func:`editpulse.sinks.jdbc.replace_rows`, which
+    keeps the table's definition). Complete mode keeps days the watermark has closed, so a late
+    message of an open or closed day is still counted. The checkpoint is ``out/_checkpoint``.
     """
     spark = messages.sparkSession
-    listener = _listener(spark)
-    table = f"{out}/table"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        files.write_batch(batch, table, batch_id)
-        replace_table(read_latest(spark, table, ["username", "edit_date"], DAILY_SCHEMA))
+        replace_table(batch)
 
-    q = _start(running_daily_user_counts(messages, delay), name, f"{out}/_checkpoint", trigger, write)
-    return StreamJob(spark, [q], {"table": table}, listener, [name])
+    q = _start(running_daily_user_counts(messages, delay), name, f"{out}/_checkpoint", trigger, write, mode="complete")
+    return StreamJob(spark, [q], {}, None, [name])

@@ -201,10 +201,10 @@ def test_daily_counts_replace_target_each_batch(spark, delay):
         stream_of(spark, staging), out, lambda df: snapshots.append(sorted(map(tuple, df.collect()))),
         delay=delay, trigger=ONCE,
     ).await_done()
-    assert job.outputs["table"].endswith("/table")
-    # A's late edit may be counted (its day is still open) or not; B has no late edits.
+    # A's late edit may be counted or not; B has no late edits.
     final = {u: n for u, _, n in snapshots[-1]}
     assert 3 <= final["A"] <= 4 and final["B"] == 3
+    assert job.queries[0].lastProgress is not None
     assert len(snapshots) >= len(FOUR_BATCHES)
 
 
