@@ -113,6 +113,19 @@ def _start(
     )
 
 
+# Stores one micro-batch of a serving table: ``(table name, changed rows, batch_id)``.
+TableWriter = Callable[[str, DataFrame, int], None]
+
+
+def log_tables(out: str) -> TableWriter:
+    """Keep each serving table as a write log ``out/<table>`` (the default)."""
+
+    def write(table: str, rows: DataFrame, batch_id: int) -> None:
+        files.write_batch(rows, f"{out}/{table}", batch_id)
+
+    return write
+
+
 def _log_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         files.write_batch(batch, path, batch_id)
@@ -267,6 +280,7 @@ def run_count_fanout(
     delay: str = DEFAULT_DELAY,
     trigger: dict = DEFAULT_TRIGGER,
     name: str = "fanout",
+    tables: TableWriter | None = None,
 ) -> StreamJob:
     """Keep four serving tables current from one stream.
 
@@ -275,32 +289,39 @@ def run_count_fanout(
     come from one stateful aggregation (:func:`running_user_and_second_counts`) split in
     ``foreachBatch``. Per-user totals keep late messages, which the watermarked aggregation drops,
     so they are a second query over the same source with its own checkpoint.
+
+    ``tables`` stores each batch's changed rows; by default write logs under ``out`` (see
+    :func:`log_tables`), for a long-running job a keyed store such as
+    :func:`editpulse.sinks.jdbc.upsert_tables`. Checkpoints stay under ``out``.
     """
     spark = messages.sparkSession
     listener = _listener(spark)
-    seconds, flags, totals = f"{out}/user_seconds", f"{out}/flags", f"{out}/totals"
+    store = tables or log_tables(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             per_user = batch.filter(F.col("username").isNotNull())
-            files.write_batch(per_user, seconds, batch_id)
-            files.write_batch(activity.flag_bursts(per_user, threshold), flags, batch_id)
+            store("user_seconds", per_user, batch_id)
+            store("flags", activity.flag_bursts(per_user, threshold), batch_id)
             per_second = batch.filter(F.col("username").isNull()).select(
                 "edit_time", COUNT, F.lit("a").alias("global_id")
             )
-            files.write_batch(per_second, totals, batch_id)
+            store("totals", per_second, batch_id)
         finally:
             batch.unpersist()
 
+    def write_users(batch: DataFrame, batch_id: int) -> None:
+        store("users", batch, batch_id)
+
     counts = running_user_and_second_counts(messages, delay)
     q_counts = _start(counts, f"{name}_counts", f"{out}/_checkpoint", trigger, write)
     users = running_user_totals(messages)
-    q_users = _start(users, f"{name}_users", f"{out}/_checkpoint_users", trigger, _log_writer(f"{out}/users"))
+    q_users = _start(users, f"{name}_users", f"{out}/_checkpoint_users", trigger, write_users)
     return StreamJob(
         spark,
         [q_counts, q_users],
-        {"user_seconds": seconds, "flags": flags, "totals": totals, "users": f"{out}/users"},
+        {t: f"{out}/{t}" for t in ("user_seconds", "flags", "totals", "users")} if tables is None else {},
         listener,
         [f"{name}_counts", f"{name}_users"],
     )

@@ -232,3 +232,43 @@ def test_dedup_over_many_batches_reads_only_live_batches(spark):
     # the first batch that can still hold live messages, and only batches 4 to 6 are read.
     marks = spark.read.parquet(job.outputs["newest"]).orderBy("batch_id").collect()
     assert marks[-1].first_live == 4
+
+
+def test_fanout_upserts_into_keyed_tables(spark):
+    import uuid
+
+    from editpulse.sinks import jdbc
+
+    url = f"jdbc:derby:memory:fanout_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    layouts = {
+        "user_seconds": ('"username" VARCHAR(200) NOT NULL, "edit_time" TIMESTAMP NOT NULL, "edit_count" BIGINT',
+                         ["username", "edit_time"], "username VARCHAR(200), edit_time TIMESTAMP, edit_count BIGINT"),
+        "flags": ('"username" VARCHAR(200) NOT NULL, "edit_time" TIMESTAMP NOT NULL, "edit_count" BIGINT',
+                  ["username", "edit_time"], "username VARCHAR(200), edit_time TIMESTAMP, edit_count BIGINT"),
+        "totals": ('"edit_time" TIMESTAMP NOT NULL, "edit_count" BIGINT, "global_id" VARCHAR(10) NOT NULL',
+                   ["global_id", "edit_time"], "edit_time TIMESTAMP, edit_count BIGINT, global_id VARCHAR(10)"),
+        "users": ('"username" VARCHAR(200) NOT NULL, "edit_count" BIGINT', ["username"],
+                  "username VARCHAR(200), edit_count BIGINT"),
+    }
+    targets = {}
+    for name, (cols, keys, types) in layouts.items():
+        target = jdbc.JdbcTable(url, name.upper(), props, types)
+        key_sql = ", ".join(f'"{k}"' for k in keys)
+        jdbc.execute(spark, target, [f"CREATE TABLE {name.upper()} ({cols}, PRIMARY KEY ({key_sql}))"])
+        targets[name] = (target, keys)
+
+    staging = Staging()
+    for b in FOUR_BATCHES:
+        staging.add(b)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    jobs.run_count_fanout(
+        stream_of(spark, staging), out, threshold=2, trigger=ONCE, tables=jdbc.upsert_tables(targets)
+    ).await_done()
+    seconds = jdbc.read_table(spark, targets["user_seconds"][0])
+    assert counts_by_key(seconds) == {("A", 1): 3, ("B", 60): 1, ("B", 61): 1, ("B", 62): 1}
+    assert counts_by_key(jdbc.read_table(spark, targets["flags"][0])) == {("A", 1): 3}
+    users = {r.username: r.edit_count for r in jdbc.read_table(spark, targets["users"][0]).collect()}
+    assert users == {"A": 4, "B": 3}
+    totals = jdbc.read_table(spark, targets["totals"][0]).collect()
+    assert {int((r.edit_time - BASE).total_seconds()): r.edit_count for r in totals} == {1: 3, 60: 1, 61: 1, 62: 1}
