@@ -126,13 +126,6 @@ def log_tables(out: str) -> TableWriter:
     return write
 
 
-def _log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        files.write_batch(batch, path, batch_id)
-
-    return write
-
-
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """A write log as a table: per key, the row written by the latest micro-batch.
 
@@ -213,14 +206,25 @@ def running_daily_user_counts(messages: DataFrame, delay: str = DEFAULT_DELAY) -
 
 
 def run_counts(
-    counts: DataFrame, name: str, out: str, trigger: dict = DEFAULT_TRIGGER
+    counts: DataFrame,
+    name: str,
+    out: str,
+    trigger: dict = DEFAULT_TRIGGER,
+    tables: TableWriter | None = None,
 ) -> StreamJob:
-    """Keep a running count current in the write log ``out/table``; checkpoint in ``out/_checkpoint``."""
+    """Keep a running count current as serving table ``table``; checkpoint in ``out/_checkpoint``.
+
+    ``tables`` stores each batch's changed rows; by default the write log ``out/table``.
+    """
     spark = counts.sparkSession
     listener = _listener(spark)
-    table = f"{out}/table"
-    q = _start(counts, name, f"{out}/_checkpoint", trigger, _log_writer(table))
-    return StreamJob(spark, [q], {"table": table}, listener, [name])
+    store = tables or log_tables(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store("table", batch, batch_id)
+
+    q = _start(counts, name, f"{out}/_checkpoint", trigger, write)
+    return StreamJob(spark, [q], {"table": f"{out}/table"} if tables is None else {}, listener, [name])
 
 
 # ---- burst flags and the four serving tables -----------------------------------------------------
@@ -232,28 +236,30 @@ def run_burst_flags(
     delay: str = DEFAULT_DELAY,
     trigger: dict = DEFAULT_TRIGGER,
     name: str = "burst_flags",
+    tables: TableWriter | None = None,
 ) -> StreamJob:
     """Flag user seconds whose running count passes ``threshold``, across micro-batch boundaries.
 
-    Each micro-batch writes the per-user, per-second counts it changed to ``out/user_seconds`` and
-    those above the threshold to ``out/flags``. Counts only grow, so a key once flagged stays
-    flagged and its latest row holds its final count.
+    Each micro-batch stores the per-user, per-second counts it changed as ``user_seconds`` and
+    those above the threshold as ``flags`` (by default write logs under ``out``). Counts only grow,
+    so a key once flagged stays flagged and its latest row holds its final count.
     """
     spark = messages.sparkSession
     listener = _listener(spark)
     counts = running_user_second_counts(messages, delay)
-    seconds, flags = f"{out}/user_seconds", f"{out}/flags"
+    store = tables or log_tables(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            files.write_batch(batch, seconds, batch_id)
-            files.write_batch(activity.flag_bursts(batch, threshold), flags, batch_id)
+            store("user_seconds", batch, batch_id)
+            store("flags", activity.flag_bursts(batch, threshold), batch_id)
         finally:
             batch.unpersist()
 
     q = _start(counts, name, f"{out}/_checkpoint", trigger, write)
-    return StreamJob(spark, [q], {"user_seconds": seconds, "flags": flags}, listener, [name])
+    outputs = {t: f"{out}/{t}" for t in ("user_seconds", "flags")} if tables is None else {}
+    return StreamJob(spark, [q], outputs, listener, [name])
 
 
 def running_user_and_second_counts(messages: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
