@@ -114,10 +114,13 @@ def series_bounds(series: DataFrame) -> DataFrame:
 def count_histogram(series: DataFrame, bins: int = 10, value: str = COUNT) -> DataFrame:
     """Equal-width histogram with ``bins`` bins over ``[min, max]``, empty bins included.
 
-    The last bin includes the maximum; a constant series is widened by 0.5 each way. The range is
-    a one-row aggregate read as a scalar subquery, and the bin numbers come from ``spark.range``.
+    The last bin includes the maximum; a constant series is widened by 0.5 each way; NULL values
+    are left out. The range is a one-row aggregate read as a scalar subquery, and the bin numbers
+    come from ``spark.range``.
     """
     spark = series.sparkSession
+    # A missing count is not a value; least() would otherwise put it in the last bin.
+    series = series.filter(F.col(value).isNotNull())
     stats = series.agg(F.min(value).cast("double").alias("mn"), F.max(value).cast("double").alias("mx"))
     rng = stats.select(
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),

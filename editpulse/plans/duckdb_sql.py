@@ -274,7 +274,7 @@ COUNT_HISTOGRAM_SQL = STORE_CTE + """
 , grid AS (SELECT range::INTEGER AS bin FROM range(1, 11))
 , binned AS (
   SELECT least(CAST(floor((edit_count - lo) / ((hi - lo) / 10)) AS INTEGER) + 1, 10) AS bin
-  FROM drilldown, rng)
+  FROM drilldown, rng WHERE edit_count IS NOT NULL)
 SELECT g.bin, lo + (g.bin - 1) * ((hi - lo) / 10) AS bin_lo, lo + g.bin * ((hi - lo) / 10) AS bin_hi,
        (SELECT count(*) FROM binned b WHERE b.bin = g.bin) AS n
 FROM grid g, rng WHERE rng.lo IS NOT NULL

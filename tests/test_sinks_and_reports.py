@@ -147,6 +147,12 @@ def test_histogram_edges(spark, values, expected, lo, hi):
     assert got[0].bin_lo == pytest.approx(lo) and got[-1].bin_hi == pytest.approx(hi)
 
 
+def test_histogram_leaves_out_missing_counts(spark):
+    df = spark.createDataFrame([(1,), (5,), (None,)], "edit_count bigint")
+    got = reports.count_histogram(df).orderBy("bin").collect()
+    assert [r.n for r in got] == [1, 0, 0, 0, 0, 0, 0, 0, 0, 1]
+
+
 def test_histogram_of_nothing_is_empty(spark):
     assert reports.count_histogram(spark.createDataFrame([], "edit_count bigint")).count() == 0
 
