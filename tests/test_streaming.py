@@ -272,3 +272,35 @@ def test_fanout_upserts_into_keyed_tables(spark):
     assert users == {"A": 4, "B": 3}
     totals = jdbc.read_table(spark, targets["totals"][0]).collect()
     assert {int((r.edit_time - BASE).total_seconds()): r.edit_count for r in totals} == {1: 3, 60: 1, 61: 1, 62: 1}
+
+
+def test_without_late_messages_stream_equals_batch(spark):
+    import random
+
+    from editpulse.operators import activity, edits
+
+    rnd = random.Random(11)
+    staging = Staging()
+    second, rev = 0, 0
+    for _ in range(5):
+        batch = []
+        for _ in range(40):
+            second += rnd.choice([0, 0, 1, 2])
+            rev += 1
+            batch.append(message(rnd.choice(["A", "B", "C", "Zoë"]), second, rev))
+        staging.add(batch)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    job = jobs.run_counts(jobs.running_user_second_counts(stream_of(spark, staging)), "no_late", out, ONCE).await_done()
+    streamed = jobs.read_latest(spark, job.outputs["table"], ["username", "edit_time"], jobs.USER_SECOND_SCHEMA)
+    batch = activity.user_edits_per_second(edits.parse_stream_messages(spark.read.parquet(staging.dir)))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    assert job.dropped_as_late() == 0
+
+
+def test_snapshot_of_a_log_equals_its_resolved_table(spark):
+    out = tempfile.mkdtemp(prefix="log-")
+    rows = spark.createDataFrame([("A", BASE, 1), ("B", BASE, 2)], jobs.USER_SECOND_SCHEMA)
+    files.write_batch(rows, f"{out}/log", 0)
+    files.write_batch(spark.createDataFrame([("A", BASE, 5)], jobs.USER_SECOND_SCHEMA), f"{out}/log", 1)
+    snap = jobs.snapshot_log(spark, f"{out}/log", ["username", "edit_time"], f"{out}/snap", jobs.USER_SECOND_SCHEMA)
+    assert sorted((r.username, r.edit_count) for r in snap.collect()) == [("A", 5), ("B", 2)]
