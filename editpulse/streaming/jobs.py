@@ -89,10 +89,17 @@ class StreamJob:
             q.stop()
 
     def dropped_as_late(self) -> int:
-        """Rows dropped behind the watermark by this job's queries so far."""
-        if self.late_rows is None:
-            return 0
-        return sum(self.late_rows.dropped.get(n, 0) for n in self.names)
+        """Rows dropped behind the watermark by this job's queries so far.
+
+        The listener's running total can trail the last progress events, and a query's recent
+        progress keeps only its latest micro-batches; both undercount at worst, so the larger is
+        reported.
+        """
+        heard = 0 if self.late_rows is None else sum(self.late_rows.dropped.get(n, 0) for n in self.names)
+        recent = sum(
+            op.numRowsDroppedByWatermark for q in self.queries for p in q.recentProgress for op in p.stateOperators
+        )
+        return max(heard, recent)
 
 
 def _start(
