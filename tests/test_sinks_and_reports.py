@@ -220,3 +220,15 @@ def test_jdbc_writes_survive_rows_written_twice_by_a_retried_task(spark):
     assert got == [("A", t, 101), ("B", t, 160)]
     jdbc.replace_rows(_flags(spark, twice), target)
     assert relational.read_flagged_users(spark, target).count() == 2
+
+
+def test_new_serving_batch_wins_and_rewriting_it_changes_nothing(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="serving-"), "batch")
+    first = sorted(map(tuple, loads.upsert_user_second_counts(spark, tables_dir("sf0.001"), out=out).collect()))
+    again = sorted(map(tuple, loads.upsert_user_second_counts(spark, tables_dir("sf0.001"), out=out).collect()))
+    assert first == again
+    new = messages.user_edits_per_second(spark, tables_dir("sf0.001")).select(
+        "username", F.date_format("edit_time", "yyyy-MM-dd HH:mm:ss").alias("edit_time"), "edit_count"
+    )
+    stored = {(u, t): n for u, t, n in first}
+    assert all(stored[(r.username, r.edit_time)] == r.edit_count for r in new.collect())
