@@ -99,18 +99,17 @@ def user_and_time_counts(edits: DataFrame) -> DataFrame:
 
 
 def user_peak_second(per_second: DataFrame) -> DataFrame:
-    """Per user: busiest second (earliest on ties), its count, total edits and active seconds."""
-    peak = F.min(F.struct((-F.col(COUNT)).alias("neg"), F.col("edit_time").alias("t")))
+    """Per user: busiest second (earliest on ties), its count, total edits and active seconds.
+
+    "Largest count, then earliest second" is one long, ``count * 10^10 - epoch seconds`` (epoch
+    seconds stay below 10^10 until the year 2286), so ``max_by`` runs as a hash aggregation.
+    """
+    order = F.col(COUNT) * F.lit(10**10) - F.unix_seconds("edit_time")
     return per_second.groupBy("username").agg(
-        peak.alias("p"),
+        F.max_by("edit_time", order).alias("peak_time"),
+        F.max(COUNT).alias("peak_count"),
         F.sum(COUNT).alias("total_edits"),
         F.count(F.lit(1)).alias("active_seconds"),
-    ).select(
-        "username",
-        F.col("p.t").alias("peak_time"),
-        (-F.col("p.neg")).alias("peak_count"),
-        "total_edits",
-        "active_seconds",
     )
 
 

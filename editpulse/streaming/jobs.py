@@ -140,12 +140,9 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | N
     """
     log = files.read_batches(spark, path, schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    row = F.struct(*[F.col(c) for c in values])
-    return (
-        log.groupBy(*keys)
-        .agg(F.max_by(row, "batch_id").alias("r"))
-        .select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
-    )
+    # A batch writes at most one row per key, so each column's value at the largest batch_id comes
+    # from the same row; per-column max_by keeps fixed-width columns in a hash aggregation.
+    return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values]).select(*keys, *values)
 
 
 def snapshot_log(spark: SparkSession, path: str, keys: list[str], out: str, schema: str | None = None) -> DataFrame:

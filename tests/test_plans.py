@@ -57,3 +57,22 @@ def test_store_reads_only_needed_columns(spark):
     plan = plan_of(serving.latest_flagged_user(spark, tables_dir(DATA)))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "ReadSchema: struct<username:string,edit_time:string,edit_count:bigint,batch_id:bigint>" in scan
+
+
+def test_runs_are_numbered_per_user_and_bucket(spark):
+    for query in (dump.edit_sessions, dump.burst_episodes):
+        plan = plan_of(query(spark, tables_dir(DATA)))
+        windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+        assert windows, query.__name__
+        first_level = [w for w in windows if "lag(" in w and "], [username#" in w and ", b#" in w]
+        assert first_level, query.__name__
+
+
+def test_counts_pre_aggregate_before_every_shuffle(spark):
+    for query in (dump.user_peak_second, dump.editor_kind_per_day, messages.user_avg_activity, serving.cumulative_serving_counts):
+        plan = plan_of(query(spark, tables_dir(DATA)))
+        lines = plan.splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange hashpartitioning" in line:
+                below = "\n".join(lines[i + 1 : i + 3])
+                assert "HashAggregate" in below and "partial_" in below, (query.__name__, line)
