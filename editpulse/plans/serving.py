@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.operators import reports
+from editpulse.session import materialize
 from editpulse.sources import tables
 
 
@@ -39,8 +40,12 @@ def dashboard_user_drilldown(spark: SparkSession, tables_dir: str, threshold: in
 
 
 def count_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
-    """Histogram of the drill-down user's recent counts."""
-    return reports.count_histogram(dashboard_user_drilldown(spark, tables_dir), bins)
+    """Histogram of the drill-down user's recent counts.
+
+    The drill-down (at most ten rows) is checkpointed first: the histogram reads it three times,
+    and each read would otherwise resolve the whole store again.
+    """
+    return reports.count_histogram(materialize(dashboard_user_drilldown(spark, tables_dir)), bins)
 
 
 def recent_per_user(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
