@@ -232,3 +232,13 @@ def test_new_serving_batch_wins_and_rewriting_it_changes_nothing(spark):
     )
     stored = {(u, t): n for u, t, n in first}
     assert all(stored[(r.username, r.edit_time)] == r.edit_count for r in new.collect())
+
+
+def test_published_value_is_the_line_plus_a_twenty_character_stamp(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="topic-"), "t")
+    sent = loads.publish_edit_messages(spark, tables_dir("odd"), out=out)
+    lines = spark.read.parquet(os.path.join(tables_dir("odd"), "dump_lines.parquet"))
+    joined = sent.join(lines.withColumnRenamed("value", "line"), ["file_name", "line_no"])
+    assert joined.count() == sent.count() > 0
+    cut = F.expr("substring(value, 1, char_length(value) - 20)")
+    assert joined.filter(cut != F.col("line")).count() == 0
