@@ -242,3 +242,17 @@ def test_published_value_is_the_line_plus_a_twenty_character_stamp(spark):
     assert joined.count() == sent.count() > 0
     cut = F.expr("substring(value, 1, char_length(value) - 20)")
     assert joined.filter(cut != F.col("line")).count() == 0
+
+
+def test_lookup_user_matches_names_exactly(spark):
+    composed, decomposed = "Zoë_Kandor", "Zoë_Kandor"
+    # Made-up store rows, including a name with quotes.
+    rows = [(composed, "2024-03-04 08:00:01", 3, 1), (decomposed, "2024-03-04 08:00:02", 4, 1),
+            ("O'Brien \"x\"", "2024-03-04 08:00:03", 5, 1), ("zoë_kandor", "2024-03-04 08:00:04", 6, 1)]
+    store = reports.resolve_serving_counts(
+        spark.createDataFrame(rows, "username string, edit_time string, edit_count bigint, batch_id bigint")
+    )
+    assert [r.edit_count for r in reports.lookup_user(store, composed).collect()] == [3]
+    assert [r.edit_count for r in reports.lookup_user(store, decomposed).collect()] == [4]
+    assert [r.edit_count for r in reports.lookup_user(store, "O'Brien \"x\"").collect()] == [5]
+    assert reports.lookup_user(store, " " + composed).count() == 0
