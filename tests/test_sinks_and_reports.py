@@ -245,10 +245,10 @@ def test_published_value_is_the_line_plus_a_twenty_character_stamp(spark):
 
 
 def test_lookup_user_matches_names_exactly(spark):
-    composed, decomposed = "Zoë_Kandor", "Zoë_Kandor"
+    composed, decomposed = "Zo\u00eb_Kandor", "Zoe\u0308_Kandor"
     # Made-up store rows, including a name with quotes.
     rows = [(composed, "2024-03-04 08:00:01", 3, 1), (decomposed, "2024-03-04 08:00:02", 4, 1),
-            ("O'Brien \"x\"", "2024-03-04 08:00:03", 5, 1), ("zoë_kandor", "2024-03-04 08:00:04", 6, 1)]
+            ("O'Brien \"x\"", "2024-03-04 08:00:03", 5, 1), ("zo\u00eb_kandor", "2024-03-04 08:00:04", 6, 1)]
     store = reports.resolve_serving_counts(
         spark.createDataFrame(rows, "username string, edit_time string, edit_count bigint, batch_id bigint")
     )
