@@ -103,14 +103,14 @@ def _with_enough_shared(docs: DataFrame, classes: DataFrame, min_percent: int) -
     # Frequent shingles are known to be shared: they skip the search of the ranges.
     dealt = cuts.repartition(F.when(F.col("part") < 0, F.xxhash64("keys")).otherwise(F.col("part"))).sortWithinPartitions("part")
     found = dealt.mapInArrow(_shared_in_ranges, "set_key long, texts array<int>, shingles array<long>")
-    gathered = found.groupBy("set_key").agg(
-        F.flatten(F.collect_list("texts")).alias("texts"), F.flatten(F.collect_list("shingles")).alias("shingle")
+    # Frequent shingles arrive once from each batch with a copy of the text, as equal rows: a set drops them.
+    rows = F.collect_set(F.struct("texts", "shingles")).alias("rows")
+    gathered = found.groupBy("set_key").agg(rows).select(
+        "set_key", F.flatten("rows.texts").alias("texts"), F.flatten("rows.shingles").alias("shingle")
     )
     enough = F.expr(f"100 * size(shingle) >= {min_percent} * n")
-    # Frequent shingles arrive once from each batch that holds a copy of the text.
-    shared = F.array_sort(F.array_distinct(F.arrays_zip("texts", "shingle")))
-    members = gathered.join(classes, "set_key").where(enough).select("node", "n", shared.alias("shared"))
-    return stored(members.where(F.expr(f"100 * size(shared) >= {min_percent} * n")), "members")
+    shared = F.array_sort(F.arrays_zip("texts", "shingle")).alias("shared")
+    return stored(gathered.join(classes, "set_key").where(enough).select("node", "n", shared), "members")
 
 
 def _cut_in_ranges(sets: list[np.ndarray], ranges: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
