@@ -10,9 +10,11 @@ summed per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,10 @@ RANGE_SHINGLES = 3_000_000
 ORDER_SAMPLE_TEXTS = 4_000
 FREQUENT_IN = 8
 FRAGMENT_BITS = 3
-_FREQUENT = 2**31 - 1
+# So many pairs for each row of the index are compared at once; with more, further leaders come first.
+PAIRS_PER_ROW = 4
+# Frequent shingles come after all others, by the texts of the sample that have them.
+_FREQUENT = np.int32(2**30)
 
 
 def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -67,8 +72,8 @@ def _set_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key"])
 
 
-def _frequent_shingles(docs: DataFrame, classes: DataFrame, n_texts: int) -> np.ndarray:
-    """Shingles in at least ``FREQUENT_IN`` of about ``ORDER_SAMPLE_TEXTS`` different texts, sorted.
+def _frequent_shingles(docs: DataFrame, classes: DataFrame, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles in at least ``FREQUENT_IN`` of about ``ORDER_SAMPLE_TEXTS`` different texts, sorted, and in how many.
 
     At most a fixed share of the sample's shingles qualifies, so the list stays small at any size.
     """
@@ -82,8 +87,10 @@ def _frequent_shingles(docs: DataFrame, classes: DataFrame, n_texts: int) -> np.
     chosen = classes.where(F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0).select(F.col("node").alias("doc_id"))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text")
     counts = texts.mapInArrow(shingles, "shingle long").groupBy("shingle").count()
-    found = counts.where(F.col("count") >= FREQUENT_IN).select("shingle").toPandas()["shingle"]
-    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+    found = counts.where(F.col("count") >= FREQUENT_IN).toPandas()
+    shingles = found["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found["count"].to_numpy(np.int32)[order]
 
 
 def _with_enough_shared(docs: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
@@ -97,12 +104,12 @@ def _with_enough_shared(docs: DataFrame, classes: DataFrame, min_percent: int) -
 
     def cut(batches):
         for piece in pieces(batches, "text"):
-            yield from _cut_in_ranges(shingle_sets(piece.column("text")), ranges, frequent.value)
+            yield from _cut_in_ranges(shingle_sets(piece.column("text")), ranges, frequent.value[0])
 
     cuts = docs.select("text").mapInArrow(cut, "part long, keys binary, counts binary, shingles binary")
     # Frequent shingles are known to be shared: they skip the search of the ranges.
     dealt = cuts.repartition(F.when(F.col("part") < 0, F.xxhash64("keys")).otherwise(F.col("part"))).sortWithinPartitions("part")
-    found = dealt.mapInArrow(_shared_in_ranges, "set_key long, texts array<int>, shingles array<long>")
+    found = dealt.mapInArrow(partial(_shared_in_ranges, frequent), "set_key long, texts array<int>, shingles array<long>")
     # Frequent shingles arrive once from each batch with a copy of the text, as equal rows: a set drops them.
     rows = F.collect_set(F.struct("texts", "shingles")).alias("rows")
     gathered = found.groupBy("set_key").agg(rows).select(
@@ -139,7 +146,7 @@ def _cut_in_ranges(sets: list[np.ndarray], ranges: int, frequent: np.ndarray) ->
     yield pa.RecordBatch.from_arrays(columns, ["part", "keys", "counts", "shingles"])
 
 
-def _shared_in_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_in_ranges(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For rows sorted by range: the shingles that several texts have, by text, with the number of texts."""
 
     def rows():
@@ -172,7 +179,8 @@ def _shared_in_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     current, held = None, []
     for part, owners, shingles in rows():
         if part < 0:
-            yield by_text(owners, shingles, np.full(len(owners), _FREQUENT, np.int32))
+            known, texts = frequent.value
+            yield by_text(owners, shingles, _FREQUENT + texts[np.searchsorted(known, shingles.view(np.uint64))])
             continue
         if part != current and held:
             yield search(held)
@@ -187,8 +195,9 @@ def _links(members: DataFrame, min_percent: int) -> DataFrame:
     """Links (a, b) between different texts, enough of them to connect every component.
 
     Two similar texts share one of their rarest shared shingles, the first ones in the order. Texts
-    that have such a shingle are first compared with one of them, its leader. After that, only texts
-    in different components are compared, and only if their distances to the leader allow a link
+    that have such a shingle are first compared with one of them, its leader, and with further
+    leaders as long as that joins components and many pairs are left. After that, only texts in
+    different components are compared, and only if their distances to the first leader allow a link
     (Jaccard distance obeys the triangle inequality). So a large group of near copies costs a few
     comparisons for each text rather than all pairs.
     """
@@ -198,27 +207,29 @@ def _links(members: DataFrame, min_percent: int) -> DataFrame:
     leaders = index.groupBy("shingle").agg(F.min("node").alias("leader"), F.count("*").alias("texts")).where("texts > 1")
     led = stored(index.join(leaders.drop("texts"), "shingle"), "led")
 
-    pieces_of_order = members.select(
-        "node", "n", "shared.shingle", F.explode(F.sequence(F.lit(0), F.lit(2**FRAGMENT_BITS - 1))).alias("fragment")
-    )
-    in_fragment = F.expr(f"filter(shingle, x -> shiftrightunsigned(x, {64 - FRAGMENT_BITS}) = fragment)")
-    fragments = stored(pieces_of_order.select("node", "n", "fragment", in_fragment.alias("part")), "fragments")
+    cut = f"transform(sequence(0, {2**FRAGMENT_BITS - 1}), f -> filter(shingle, x -> shiftrightunsigned(x, {64 - FRAGMENT_BITS}) = f))"
+    fragments = stored(members.select("node", "n", "shared.shingle").select("node", "n", F.expr(cut).alias("parts")), "fragments")
 
     stars = led.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     compared = stored(_compare(stars, fragments), "compared")
     linked = F.col("distance") <= 1 - min_percent / 100 + 1e-12
     near = compared.where(linked)
 
-    roots = connected_components(near)
     to_leader = compared.select(F.col("a").alias("leader"), F.col("b").alias("node"), "distance")
-    placed = (
-        led.where("node <> leader")
-        .join(roots, "node", "left")
-        .join(to_leader, ["leader", "node"])
-        .select("shingle", "node", "n", F.coalesce("component", "node").alias("component"), "distance")
-    )
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = stored(placed.join(mixed.select("shingle"), "shingle"), "placed")
+    followers = stored(led.where("node <> leader").join(to_leader, ["leader", "node"]).drop("leader"), "followers")
+    links, step = near.select("a", "b"), 0
+    while True:
+        step += 1
+        placed, pairs, rows = _in_different_components(followers, connected_components(links))
+        if pairs <= PAIRS_PER_ROW * rows:
+            break
+        leader = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(step))).alias("leader")
+        met = placed.join(placed.groupBy("shingle").agg(leader), "shingle").where("component <> leader.component")
+        met = met.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
+        new = stored(_compare(met, fragments).where(linked).select("a", "b"), "links")
+        if new.isEmpty():
+            break
+        links = links.unionByName(new)
     x, y = placed.alias("x"), placed.alias("y")
     slack = 1 - min_percent / 100 + 1e-9
     rest = (
@@ -228,16 +239,26 @@ def _links(members: DataFrame, min_percent: int) -> DataFrame:
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
-    return near.select("a", "b").unionByName(_compare(rest, fragments).where(linked).select("a", "b"))
+    return links.unionByName(_compare(rest, fragments).where(linked).select("a", "b"))
+
+
+def _in_different_components(followers: DataFrame, roots: DataFrame) -> tuple[DataFrame, int, int]:
+    """Rows of shingles whose texts are in several components, the pairs across components, and the rows."""
+    placed = followers.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+    mixed = sizes.agg(F.sum("n").alias("texts"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("parts")).where("parts > 1")
+    mixed = stored(mixed, "mixed")
+    pairs, rows = mixed.agg(F.sum((F.col("texts") * F.col("texts") - F.col("within")) / 2), F.sum("texts")).first()
+    return stored(placed.join(mixed.select("shingle"), "shingle"), "placed"), int(pairs or 0), int(rows or 0)
 
 
 def _compare(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """(a, b, distance): the overlap is counted in each fragment of the order, then summed per pair."""
-    a = fragments.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("part").alias("part_a"))
-    b = fragments.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("part").alias("part_b"))
-    overlap = F.sum(F.size(F.array_intersect("part_a", "part_b")))
-    both = pairs.join(a, "a").join(b, ["b", "fragment"]).groupBy("a", "b")
-    counted = both.agg(overlap.alias("overlap"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
+    """(a, b, distance): the overlap is counted in each fragment of the order, then summed for the pair."""
+    a = fragments.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
+    b = fragments.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"))
+    partial_overlaps = F.zip_with("parts_a", "parts_b", lambda x, y: F.size(F.array_intersect(x, y)))
+    overlap = F.aggregate(partial_overlaps, F.lit(0), lambda total, part: total + part)
+    counted = pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", overlap.alias("overlap"))
     return counted.select("a", "b", F.expr("1 - overlap / (n_a + n_b - overlap)").alias("distance"))
 
 
