@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions import lines as L
-from editpulse.session import broadcast_if_small
 
 COUNT = "edit_count"
 
@@ -101,10 +100,11 @@ def user_and_time_counts(edits: DataFrame) -> DataFrame:
 def user_peak_second(per_second: DataFrame) -> DataFrame:
     """Per user: busiest second (earliest on ties), its count, total edits and active seconds.
 
-    "Largest count, then earliest second" is one long, ``count * 10^10 - epoch seconds`` (epoch
-    seconds stay below 10^10 until the year 2286), so ``max_by`` runs as a hash aggregation.
+    "Largest count, then earliest second" is one number, ``count * 10^12 - epoch seconds``, so
+    ``max_by`` runs as a hash aggregation. Epoch seconds of all years that timestamps can hold stay
+    below 10^12.
     """
-    order = F.col(COUNT) * F.lit(10**10) - F.unix_seconds("edit_time")
+    order = F.col(COUNT).cast("decimal(20,0)") * F.lit(10**12).cast("decimal(13,0)") - F.unix_seconds("edit_time")
     return per_second.groupBy("username").agg(
         F.max_by("edit_time", order).alias("peak_time"),
         F.max(COUNT).alias("peak_count"),
@@ -269,7 +269,7 @@ def threshold_sweep(per_second: DataFrame, denylist: DataFrame, thresholds=DEFAU
     One aggregation of conditional counts over per-second counts and per-user peaks answers every
     threshold at once; the denylist is matched exactly and broadcast only after a size check.
     """
-    names = broadcast_if_small(denylist.select("username").distinct().withColumn("blocked", F.lit(True)))
+    names = denylist.select("username").distinct().withColumn("blocked", F.lit(True))
     peaks = per_second.groupBy("username").agg(F.max(COUNT).alias("v"))
     users = peaks.join(names, "username", "left").select(
         F.lit("user").alias("kind"), "v", F.coalesce("blocked", F.lit(False)).alias("blocked")

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions import lines as L
-from editpulse.session import broadcast_if_small
 
 LINE_KEY = ("file_name", "line_no")
 TYPED_EDIT_COLUMNS = (*LINE_KEY, *L.EDIT_COLUMNS)
@@ -90,7 +89,7 @@ def filter_denylist(edits: DataFrame, denylist: DataFrame) -> DataFrame:
     the anti join shuffles.
     """
     names = denylist.select("username").distinct()
-    return edits.join(broadcast_if_small(names), "username", "left_anti").select(*edits.columns)
+    return edits.join(names, "username", "left_anti").select(*edits.columns)
 
 
 def lookup_revision(edits: DataFrame, rev_id: int) -> DataFrame:

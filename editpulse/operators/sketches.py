@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,38 +34,12 @@ def approx_count_quantiles(
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-task Misra-Gries summary with at most ``capacity`` counters.
+def heavy_hitter_users(stamped: DataFrame, k: int = 20, counters: int = 10_000) -> DataFrame:
+    """The ``k`` most active users with their estimated counts.
 
-    Batches are counted with pandas, merged into the counters, and when more than ``capacity``
-    remain, the ``capacity + 1``-th largest count is subtracted from all and non-positive ones are
-    dropped. Each estimate undercounts by at most (rows seen by the task) / (capacity + 1).
+    Each task keeps a sketch of at most ``counters`` users and only sketches are shuffled, so memory
+    stays bounded however many users there are. Counts are exact up to about that many users.
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["username"].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"username": counters.index.astype(object), "est_count": counters.values})
-
-    return summarize
-
-
-def heavy_hitter_users(stamped: DataFrame, k: int = 20, error: float = 0.001) -> DataFrame:
-    """The ``k`` most active users, each estimated within ``error * N`` of their true count.
-
-    Every task summarises its rows in at most ``ceil(1 / error)`` counters; summaries are merged by
-    adding the counters of a user, which keeps the total undercount within ``error * N``. Only the
-    summaries are shuffled, and the last step is a top-k, so memory stays bounded however many
-    users there are.
-    """
-    capacity = math.ceil(1.0 / error)
-    summaries = stamped.select("username").mapInPandas(
-        _misra_gries(capacity), "username string, est_count bigint"
-    )
-    merged = summaries.groupBy("username").agg(F.sum("est_count").alias("est_count"))
-    return merged.orderBy(F.desc("est_count"), "username").limit(k)
+    top = stamped.agg(F.expr(f"approx_top_k(username, {int(k)}, {int(counters)})").alias("top"))
+    found = top.select(F.inline("top")).select(F.col("item").alias("username"), F.col("count").alias("est_count"))
+    return found.orderBy(F.desc("est_count"), "username")

@@ -80,6 +80,6 @@ def approx_distinct_editors_per_minute(spark: SparkSession, tables_dir: str) ->
     return sketches.approx_distinct_editors_per_minute(stamped_edits(spark, tables_dir))
 
 
-def heavy_hitter_users(spark: SparkSession, tables_dir: str, k: int = 20, error: float = 0.001) -> DataFrame:
+def heavy_hitter_users(spark: SparkSession, tables_dir: str, k: int = 20, counters: int = 10_000) -> DataFrame:
     """The most active users, estimated in bounded memory."""
-    return sketches.heavy_hitter_users(stamped_edits(spark, tables_dir), k, error)
+    return sketches.heavy_hitter_users(stamped_edits(spark, tables_dir), k, counters)

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
-# Largest row count a side may have to be broadcast to every task of a join.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
 # Session settings for large inputs. Adaptive execution re-plans joins from runtime sizes, splits
 # skewed join partitions (a bot holding a large share of rows) and merges small shuffle partitions,
 # so the initial partition count can be generous. Scan splits of 256 MB keep tasks few but small
@@ -52,21 +46,13 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a local-mode
-    session (one machine, as in tests) without that setting gets a fresh temporary folder; a cluster
-    session must name a shared folder, because executors on other machines cannot see a
-    machine-local one.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder), which must name a
+    folder that every executor can reach.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not configured:
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that every executor can reach")
-    local = tempfile.mkdtemp(prefix="editpulse-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return configured.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -83,13 +69,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
-
-    Beyond the bound the side is returned unchanged and Spark plans a shuffle join, so a
-    list that grows with the data never lands whole in every task.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

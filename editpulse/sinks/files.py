@@ -51,6 +51,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def holds_nothing(err: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written yet, rather than for another reason."""
+    return err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows of a write log with their ``batch_id``.
 
@@ -62,5 +67,7 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     full = f"{schema}, batch_id bigint"
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if not holds_nothing(err):
+            raise
         return spark.createDataFrame([], full)

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -169,13 +169,22 @@ def parsed(messages: DataFrame, delay: str | None = DEFAULT_DELAY) -> DataFrame:
     return stamped if delay is None else stamped.withWatermark("ingest_ts", delay)
 
 
+def _second() -> Column:
+    """The ingest second as a window to group by.
+
+    Grouping by the time itself would drop a message that is exactly the delay behind; a window only
+    closes once the watermark has reached its end.
+    """
+    return F.window("ingest_ts", "1 second").alias("second")
+
+
 def running_user_second_counts(messages: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Cumulative edits per user and ingest second; state of a second is dropped after ``delay``."""
     return (
         parsed(messages, delay)
-        .groupBy("username", "ingest_ts")
+        .groupBy("username", _second())
         .agg(F.count(F.lit(1)).alias(COUNT))
-        .withColumnRenamed("ingest_ts", "edit_time")
+        .select("username", F.col("second.start").alias("edit_time"), COUNT)
     )
 
 
@@ -183,9 +192,9 @@ def running_second_counts(messages: DataFrame, delay: str = DEFAULT_DELAY) -> Da
     """Cumulative edits per ingest second."""
     return (
         parsed(messages, delay)
-        .groupBy("ingest_ts")
+        .groupBy(_second())
         .agg(F.count(F.lit(1)).alias(COUNT))
-        .withColumnRenamed("ingest_ts", "edit_time")
+        .select(F.col("second.start").alias("edit_time"), COUNT)
     )
 
 
@@ -287,9 +296,9 @@ def running_user_and_second_counts(messages: DataFrame, delay: str = DEFAULT_DEL
         "key_user", F.explode(F.array(F.col("username"), F.lit(None).cast("string")))
     )
     return (
-        keyed.groupBy("key_user", "ingest_ts")
+        keyed.groupBy("key_user", _second())
         .agg(F.count(F.lit(1)).alias(COUNT))
-        .select(F.col("key_user").alias("username"), F.col("ingest_ts").alias("edit_time"), COUNT)
+        .select(F.col("key_user").alias("username"), F.col("second.start").alias("edit_time"), COUNT)
     )
 
 

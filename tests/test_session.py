@@ -1,4 +1,4 @@
-"""Session helpers: the size-checked broadcast and the shared folder for checkpoints."""
+"""Session helpers: the shared folder for checkpoints."""
 
 from __future__ import annotations
 
@@ -7,23 +7,6 @@ from pyspark.sql import functions as F
 from editpulse import session
 
 
-def join_plan(spark, small, max_rows: int) -> str:
-    big = spark.range(100_000).select((F.col("id") % 1000).cast("string").alias("username"))
-    joined = big.join(session.broadcast_if_small(small, max_rows), "username", "left_anti")
-    return joined._jdf.queryExecution().executedPlan().toString()
-
-
-def test_broadcast_only_under_the_checked_bound(spark):
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = spark.range(50).select(F.col("id").cast("string").alias("username"))
-        assert "BroadcastHashJoin" in join_plan(spark, small, max_rows=100)
-        assert "BroadcastHashJoin" not in join_plan(spark, small, max_rows=10)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-
-
 def test_shared_folder_comes_from_the_session(spark):
     folder = session.shared_dir(spark)
     assert folder == (spark.conf.get("spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()).rstrip("/")

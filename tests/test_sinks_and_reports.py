@@ -202,7 +202,7 @@ def test_sketch_error_bounds_against_exact(spark):
     true = {r.username: r.edit_count for r in messages.user_activity(spark, base).collect()}
     total = sum(true.values())
     k, e = 20, 0.001
-    got = {r.username: r.est_count for r in sketches.heavy_hitter_users(stamped, k, e).collect()}
+    got = {r.username: r.est_count for r in sketches.heavy_hitter_users(stamped, k).collect()}
     kth = sorted(true.values(), reverse=True)[k - 1]
     assert len(got) <= k
     assert all(abs(got[u] - true[u]) <= e * total for u in got)
