@@ -56,25 +56,23 @@ def link_quotations(messages: DataFrame) -> DataFrame:
             "conv_id", "turn", "role", "parent_turn", F.coalesce("root_turn", "turn").alias("root_turn"),
             F.coalesce("depth", F.lit(0)).cast("long").alias("depth"), "n_quotes", "text",
         )
-    )
+    )
 
 
 def _depths(parents: DataFrame) -> DataFrame:
     """``parents`` with the first message of each chain and the distance to it.
 
-    Each round doubles how far every message sees, so long chains take few rounds.
+    Each round doubles how far a message sees, so long chains take few rounds. Messages that see the
+    first one already are left alone.
     """
-    seen = parents.select("*", F.col("parent_turn").alias("root_turn"), F.lit(1).alias("depth"))
+    seen = parents.select("*", F.col("parent_turn").alias("root_turn"), F.lit(1).alias("depth"), F.lit(True).alias("moved"))
     while True:
         further = seen.select("conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("next"), F.col("depth").alias("more"))
-        joined = seen.join(further, ["conv_id", "root_turn"], "left")
-        seen = stored(
-            joined.select(
-                "conv_id", "turn", "parent_turn", F.coalesce("next", "root_turn").alias("root_turn"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved"),
-            ),
-            "depths",
-        )
+        joined = seen.where("moved").join(further, ["conv_id", "root_turn"], "left")
+        on = joined.select(
+            "conv_id", "turn", "parent_turn", F.coalesce("next", "root_turn").alias("root_turn"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved"),
+        )
+        seen = stored(on.unionByName(seen.where("NOT moved")), "depths")
         if seen.where("moved").isEmpty():
             return seen.drop("moved")
-        seen = seen.drop("moved")
