@@ -31,6 +31,8 @@ FREQUENT_IN = 8
 FRAGMENT_BITS = 3
 # So many pairs for each row of the index are compared at once; with more, further leaders come first.
 PAIRS_PER_ROW = 4
+# Further leaders go on while a round leaves at most this share of the pairs.
+WORTH_A_ROUND = 0.9
 # Frequent shingles come after all others, by the texts of the sample that have them.
 _FREQUENT = np.int32(2**30)
 
@@ -196,14 +198,20 @@ def _links(members: DataFrame, min_percent: int) -> DataFrame:
 
     Two similar texts share one of their rarest shared shingles, the first ones in the order. Texts
     that have such a shingle are first compared with one of them, its leader, and with further
-    leaders as long as that joins components and many pairs are left. After that, only texts in
-    different components are compared, and only if their distances to the first leader allow a link
-    (Jaccard distance obeys the triangle inequality). So a large group of near copies costs a few
-    comparisons for each text rather than all pairs.
+    leaders as long as that settles a good part of many pairs. After that, only texts in
+    different components are compared, and only if two bounds allow a link. Their distances to the
+    first leader must be close, as Jaccard distance obeys the triangle inequality. And from their
+    first common shingle on, both must have enough shingles left in the order for the overlap of a
+    link. Rows that fail this even with the smallest text of their shingle go before any pair is made.
+    So a large group of near copies costs a few comparisons for each text rather than all pairs.
     """
     needed = F.ceil(F.col("n") * min_percent / 100)
     first = F.slice("shared", F.lit(1), (F.size("shared") - needed + 1).cast("int"))
-    index = stored(members.select("node", "n", F.explode(first).alias("s")).select("node", "n", "s.shingle"), "index")
+    prefixes = members.select("node", "n", F.size("shared").alias("size"), F.posexplode(first).alias("place", "s"))
+    prefixes = stored(prefixes.select("node", "n", "s.shingle", F.expr("size - place").alias("left")), "prefixes")
+    smallest = prefixes.groupBy("shingle").agg(F.min("n").alias("smallest"))
+    possible = F.expr(f"{100 + min_percent} * left >= {min_percent} * (n + smallest)")
+    index = stored(prefixes.join(smallest, "shingle").where(possible).drop("smallest"), "index")
     leaders = index.groupBy("shingle").agg(F.min("node").alias("leader"), F.count("*").alias("texts")).where("texts > 1")
     led = stored(index.join(leaders.drop("texts"), "shingle"), "led")
 
@@ -217,12 +225,13 @@ def _links(members: DataFrame, min_percent: int) -> DataFrame:
 
     to_leader = compared.select(F.col("a").alias("leader"), F.col("b").alias("node"), "distance")
     followers = stored(led.where("node <> leader").join(to_leader, ["leader", "node"]).drop("leader"), "followers")
-    links, step = near.select("a", "b"), 0
+    links, step, before = near.select("a", "b"), 0, float("inf")
     while True:
         step += 1
         placed, pairs, rows = _in_different_components(followers, connected_components(links))
-        if pairs <= PAIRS_PER_ROW * rows:
+        if pairs <= PAIRS_PER_ROW * rows or pairs > WORTH_A_ROUND * before:
             break
+        before = pairs
         leader = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(step))).alias("leader")
         met = placed.join(placed.groupBy("shingle").agg(leader), "shingle").where("component <> leader.component")
         met = met.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
@@ -235,7 +244,7 @@ def _links(members: DataFrame, min_percent: int) -> DataFrame:
     rest = (
         x.join(y, F.expr("x.shingle = y.shingle AND x.node < y.node AND x.component <> y.component"))
         .where(F.expr(f"abs(x.distance - y.distance) <= {slack}"))
-        .where(F.expr(f"100 * least(x.n, y.n) >= {min_percent} * greatest(x.n, y.n)"))
+        .where(F.expr(f"{100 + min_percent} * least(x.left, y.left) >= {min_percent} * (x.n + y.n)"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
