@@ -29,7 +29,7 @@ RANGE_SHINGLES = 3_000_000
 ORDER_SAMPLE_TEXTS = 4_000
 FREQUENT_IN = 8
 FRAGMENT_BITS = 3
-# So many pairs for each row of the index are compared at once; with more, further leaders come first.
+# So many pairs for each row of the index are compared at once; with more, leaders come first.
 PAIRS_PER_ROW = 4
 # Further leaders go on while a round leaves at most this share of the pairs.
 WORTH_A_ROUND = 0.9
@@ -196,14 +196,12 @@ def _shared_in_ranges(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) ->
 def _links(members: DataFrame, min_percent: int) -> DataFrame:
     """Links (a, b) between different texts, enough of them to connect every component.
 
-    Two similar texts share one of their rarest shared shingles, the first ones in the order. Texts
-    that have such a shingle are first compared with one of them, its leader, and with further
-    leaders as long as that settles a good part of many pairs. After that, only texts in
-    different components are compared, and only if two bounds allow a link. Their distances to the
-    first leader must be close, as Jaccard distance obeys the triangle inequality. And from their
-    first common shingle on, both must have enough shingles left in the order for the overlap of a
-    link. Rows that fail this even with the smallest text of their shingle go before any pair is made.
-    So a large group of near copies costs a few comparisons for each text rather than all pairs.
+    Two similar texts share one of their rarest shared shingles, the first ones in the order. From
+    their first common shingle on, both must have enough shingles left in the order for the overlap
+    of a link. Rows that fail this even with the smallest text of their shingle go before any pair
+    is made. While many pairs are left, the texts of a shingle are only compared with one of them,
+    its leader; then those still in different components are compared with each other. So a large
+    group of near copies costs a few comparisons for each text rather than all pairs.
     """
     needed = F.ceil(F.col("n") * min_percent / 100)
     first = F.slice("shared", F.lit(1), (F.size("shared") - needed + 1).cast("int"))
@@ -212,48 +210,31 @@ def _links(members: DataFrame, min_percent: int) -> DataFrame:
     smallest = prefixes.groupBy("shingle").agg(F.min("n").alias("smallest"))
     possible = F.expr(f"{100 + min_percent} * left >= {min_percent} * (n + smallest)")
     index = stored(prefixes.join(smallest, "shingle").where(possible).drop("smallest"), "index")
-    leaders = index.groupBy("shingle").agg(F.min("node").alias("leader"), F.count("*").alias("texts")).where("texts > 1")
-    led = stored(index.join(leaders.drop("texts"), "shingle"), "led")
 
     cut = f"transform(sequence(0, {2**FRAGMENT_BITS - 1}), f -> filter(shingle, x -> shiftrightunsigned(x, {64 - FRAGMENT_BITS}) = f))"
     fragments = stored(members.select("node", "n", "shared.shingle").select("node", "n", F.expr(cut).alias("parts")), "fragments")
 
-    stars = led.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    compared = stored(_compare(stars, fragments), "compared")
-    linked = F.col("distance") <= 1 - min_percent / 100 + 1e-12
-    near = compared.where(linked)
+    def linked(x: DataFrame, y: DataFrame, pair: str) -> DataFrame:
+        enough = f"{100 + min_percent} * least(x.left, y.left) >= {min_percent} * (x.n + y.n)"
+        met = x.alias("x").join(y.alias("y"), F.expr(f"x.shingle = y.shingle AND x.component <> y.component AND {pair} AND {enough}"))
+        met = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        return _compare(met, fragments).where(f"{100 + min_percent} * overlap >= {min_percent} * (n_a + n_b)").select("a", "b")
 
-    to_leader = compared.select(F.col("a").alias("leader"), F.col("b").alias("node"), "distance")
-    followers = stored(led.where("node <> leader").join(to_leader, ["leader", "node"]).drop("leader"), "followers")
-    links, step, before = near.select("a", "b"), 0, float("inf")
+    links, step, before = index.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false"), 0, float("inf")
     while True:
-        step += 1
-        placed, pairs, rows = _in_different_components(followers, connected_components(links))
+        placed, pairs, rows = _in_different_components(index, connected_components(links))
         if pairs <= PAIRS_PER_ROW * rows or pairs > WORTH_A_ROUND * before:
-            break
-        before = pairs
-        leader = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(step))).alias("leader")
-        met = placed.join(placed.groupBy("shingle").agg(leader), "shingle").where("component <> leader.component")
-        met = met.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
-        new = stored(_compare(met, fragments).where(linked).select("a", "b"), "links")
-        if new.isEmpty():
-            break
-        links = links.unionByName(new)
-    x, y = placed.alias("x"), placed.alias("y")
-    slack = 1 - min_percent / 100 + 1e-9
-    rest = (
-        x.join(y, F.expr("x.shingle = y.shingle AND x.node < y.node AND x.component <> y.component"))
-        .where(F.expr(f"abs(x.distance - y.distance) <= {slack}"))
-        .where(F.expr(f"{100 + min_percent} * least(x.left, y.left) >= {min_percent} * (x.n + y.n)"))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
-    )
-    return links.unionByName(_compare(rest, fragments).where(linked).select("a", "b"))
+            return links.unionByName(linked(placed, placed, "x.node < y.node"))
+        # The first leader is a text that has most of its shingles in common with others.
+        by = F.xxhash64("node", F.lit(step)) if step else F.struct(-F.col("left") / F.col("n"), "node")
+        leaders = placed.groupBy("shingle").agg(F.min_by(F.struct("node", "n", "left", "component"), by).alias("leader"))
+        links = links.unionByName(stored(linked(leaders.select("shingle", "leader.*"), placed, "true"), "links"))
+        step, before = step + 1, pairs
 
 
-def _in_different_components(followers: DataFrame, roots: DataFrame) -> tuple[DataFrame, int, int]:
+def _in_different_components(index: DataFrame, roots: DataFrame) -> tuple[DataFrame, int, int]:
     """Rows of shingles whose texts are in several components, the pairs across components, and the rows."""
-    placed = followers.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = index.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
     mixed = sizes.agg(F.sum("n").alias("texts"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("parts")).where("parts > 1")
     mixed = stored(mixed, "mixed")
@@ -262,13 +243,12 @@ def _in_different_components(followers: DataFrame, roots: DataFrame) -> tuple[Da
 
 
 def _compare(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """(a, b, distance): the overlap is counted in each fragment of the order, then summed for the pair."""
+    """(a, b, n_a, n_b, overlap): the overlap is counted in each fragment of the order, then summed for the pair."""
     a = fragments.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
     b = fragments.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"))
     partial_overlaps = F.zip_with("parts_a", "parts_b", lambda x, y: F.size(F.array_intersect(x, y)))
     overlap = F.aggregate(partial_overlaps, F.lit(0), lambda total, part: total + part)
-    counted = pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", overlap.alias("overlap"))
-    return counted.select("a", "b", F.expr("1 - overlap / (n_a + n_b - overlap)").alias("distance"))
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", overlap.alias("overlap"))
 
 
 def similar_document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
