@@ -210,6 +210,8 @@ def _links(members: DataFrame, min_percent: int) -> DataFrame:
     smallest = prefixes.groupBy("shingle").agg(F.min("n").alias("smallest"))
     possible = F.expr(f"{100 + min_percent} * left >= {min_percent} * (n + smallest)")
     index = stored(prefixes.join(smallest, "shingle").where(possible).drop("smallest"), "index")
+    several = index.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    index = stored(index.join(several, "shingle", "left_semi"), "index")
 
     cut = f"transform(sequence(0, {2**FRAGMENT_BITS - 1}), f -> filter(shingle, x -> shiftrightunsigned(x, {64 - FRAGMENT_BITS}) = f))"
     fragments = stored(members.select("node", "n", "shared.shingle").select("node", "n", F.expr(cut).alias("parts")), "fragments")
