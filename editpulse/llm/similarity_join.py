@@ -210,8 +210,7 @@ def _links(members: DataFrame, min_percent: int) -> DataFrame:
     smallest = prefixes.groupBy("shingle").agg(F.min("n").alias("smallest"))
     possible = F.expr(f"{100 + min_percent} * left >= {min_percent} * (n + smallest)")
     index = stored(prefixes.join(smallest, "shingle").where(possible).drop("smallest"), "index")
-    several = index.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    index = stored(index.join(several, "shingle", "left_semi"), "index")
+    index = stored(_one_shingle_for_equal_texts(index), "index")
 
     cut = f"transform(sequence(0, {2**FRAGMENT_BITS - 1}), f -> filter(shingle, x -> shiftrightunsigned(x, {64 - FRAGMENT_BITS}) = f))"
     fragments = stored(members.select("node", "n", "shared.shingle").select("node", "n", F.expr(cut).alias("parts")), "fragments")
@@ -222,10 +221,11 @@ def _links(members: DataFrame, min_percent: int) -> DataFrame:
         met = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         return _compare(met, fragments).where(f"{100 + min_percent} * overlap >= {min_percent} * (n_a + n_b)").select("a", "b")
 
-    links, step, before = index.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false"), 0, float("inf")
+    links, step, before = members.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false"), 0, float("inf")
     while True:
-        placed, pairs, rows = _in_different_components(index, connected_components(links))
+        placed, mixed, pairs, rows = _place_in_components(index, connected_components(links))
         if pairs <= PAIRS_PER_ROW * rows or pairs > WORTH_A_ROUND * before:
+            placed = stored(placed.join(mixed, "shingle", "left_semi"), "rest")
             return links.unionByName(linked(placed, placed, "x.node < y.node"))
         # The first leader is a text that has most of its shingles in common with others.
         by = F.xxhash64("node", F.lit(step)) if step else F.struct(-F.col("left") / F.col("n"), "node")
@@ -234,14 +234,32 @@ def _links(members: DataFrame, min_percent: int) -> DataFrame:
         step, before = step + 1, pairs
 
 
-def _in_different_components(index: DataFrame, roots: DataFrame) -> tuple[DataFrame, int, int]:
-    """Rows of shingles whose texts are in several components, the pairs across components, and the rows."""
-    placed = index.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _one_shingle_for_equal_texts(index: DataFrame) -> DataFrame:
+    """(node, n, places) of the index, where ``places`` lists the (shingle, left) of a text that are needed.
+
+    A shingle of one text brings no pair. Of shingles that exactly the same texts have, such as those of a
+    shared passage, the first in the order brings all pairs of the others, with the most shingles left.
+    """
+    texts = [F.count("*").alias("texts"), F.bit_xor(F.xxhash64("node")).alias("key"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("key2")]
+    several = index.groupBy("shingle").agg(*texts, F.sum("left").alias("left")).where("texts > 1")
+    needed = several.groupBy("texts", "key", "key2").agg(F.max_by("shingle", "left").alias("shingle")).select("shingle")
+    places = F.collect_list(F.struct("shingle", "left")).alias("places")
+    return index.join(needed, "shingle", "left_semi").groupBy("node").agg(F.first("n").alias("n"), places)
+
+
+def _place_in_components(index: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """Rows of the index with the text's component, the shingles of several components, the pairs across
+    components, and the rows of those shingles.
+
+    Components are joined to texts, before a text becomes a row for each of its shingles.
+    """
+    placed = index.join(roots, "node", "left").select("node", "n", F.coalesce("component", "node").alias("component"), F.inline("places"))
+    placed = stored(placed, "placed")
     sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
     mixed = sizes.agg(F.sum("n").alias("texts"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("parts")).where("parts > 1")
     mixed = stored(mixed, "mixed")
     pairs, rows = mixed.agg(F.sum((F.col("texts") * F.col("texts") - F.col("within")) / 2), F.sum("texts")).first()
-    return stored(placed.join(mixed.select("shingle"), "shingle"), "placed"), int(pairs or 0), int(rows or 0)
+    return placed, mixed.select("shingle"), int(pairs or 0), int(rows or 0)
 
 
 def _compare(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
