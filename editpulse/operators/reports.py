@@ -66,7 +66,11 @@ def newest_first(df: DataFrame, n: int) -> DataFrame:
 
 def flagged_user_recent(store: DataFrame, threshold: int = 100, n: int = 10) -> DataFrame:
     """The latest flagged user's ``n`` newest stored counts, flagged or not, newest first."""
-    user = latest_flagged_user(store, threshold)
+    return flagged_user_recent_of(store, latest_flagged_user(store, threshold), n)
+
+
+def flagged_user_recent_of(store: DataFrame, user: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` newest stored counts of the user in the one-row table ``user``, newest first."""
     series = store.join(user, "username", "left_semi").select("username", "edit_time", COUNT)
     return newest_first(series, n).select("username", "edit_time", COUNT, "position")
 
@@ -103,6 +107,22 @@ def recent_throughput(totals: DataFrame, n: int = 200) -> DataFrame:
     return newest_first(totals.select("edit_time", COUNT), n)
 
 
+def dashboard_panels(totals: DataFrame, user_seconds: DataFrame, flags: DataFrame) -> DataFrame:
+    """The dashboard's panels in one table: newest totals, newest flags, and the latest flagged user's counts.
+
+    ``flags`` holds flagged user seconds only. Rows are numbered from 1 in each panel, newest first.
+    """
+    newest = latest_flags(flags, 0, 5)
+    order = Window.orderBy(F.desc("edit_time"), "username")
+    panels = {
+        "throughput": recent_throughput(totals).withColumn("username", F.lit(None).cast("string")),
+        "flags": newest.withColumn("position", F.row_number().over(order)),
+        "user": flagged_user_recent_of(user_seconds, latest_flagged_user(flags, 0)),
+    }
+    rows = [df.select(F.lit(p).alias("panel"), "position", "edit_time", "username", COUNT) for p, df in panels.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
 def series_bounds(series: DataFrame) -> DataFrame:
     """Value-axis range of a plotted series: ``min(0, least value)`` to ``max(50, 1.3 * greatest)``."""
     return series.agg(

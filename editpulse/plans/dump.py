@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editpulse.operators import activity, edits, sketches
+from editpulse.operators import activity, details, edits, review, sketches
 from editpulse.session import use_utc
 from editpulse.sources import tables
 
@@ -133,6 +133,23 @@ def load_audit_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edits.load_audit_per_file(tables.dump_lines(spark, tables_dir))
 
 
+def revision_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comment, minor mark and text size of every valid edit."""
+    use_utc(spark)
+    return details.revision_details(tables.dump_lines(spark, tables_dir))
+
+
+def check_denylist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which denylist entries match an editor, and which miss one by spelling only."""
+    return review.check_denylist(valid_edits(spark, tables_dir), tables.blocked_users(spark, tables_dir))
+
+
+def review_cases(spark: SparkSession, tables_dir: str, threshold: int = 100) -> DataFrame:
+    """For every burst episode, the evidence needed to decide about blocking the user."""
+    listed, flagged = tables.blocked_users(spark, tables_dir), tables.flagged_users(spark, tables_dir)
+    return review.review_cases(valid_edits(spark, tables_dir), listed, flagged, threshold)
+
+
 def edit_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Each user's editing sessions over the dump, split by an idle gap."""
     return activity.edit_sessions(per_user_second(spark, tables_dir), gap_seconds)

@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.operators import reports
-from editpulse.session import materialize
+from editpulse.session import materialize, use_utc
 from editpulse.sources import tables
+from editpulse.streaming import jobs
+
+
+def live_dashboard(spark: SparkSession, serving_dir: str) -> DataFrame:
+    """All panels, from the tables that the live count job keeps under ``serving_dir``."""
+    use_utc(spark)
+    key = ["username", "edit_time"]
+    return reports.dashboard_panels(
+        jobs.read_latest(spark, f"{serving_dir}/totals", ["edit_time"], jobs.TOTALS_SCHEMA),
+        jobs.read_latest(spark, f"{serving_dir}/user_seconds", key, jobs.USER_SECOND_SCHEMA),
+        jobs.read_latest(spark, f"{serving_dir}/flags", key, jobs.USER_SECOND_SCHEMA),
+    )
 
 
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:

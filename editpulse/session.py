@@ -24,6 +24,14 @@ SCALE_SETTINGS = {
 }
 
 
+# For streams: the first run fixes the number of state partitions, and adaptive execution does not merge
+# them, so each micro-batch runs this many tasks. RocksDB keeps state on disk rather than in memory.
+STREAM_SETTINGS = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def create_session(app_name: str = "editpulse", master: str | None = None, **overrides: str) -> SparkSession:
     """A session with :data:`SCALE_SETTINGS`, plus ``overrides`` (setting name to value).
 

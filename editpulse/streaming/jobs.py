@@ -285,7 +285,7 @@ def run_burst_flags(
     return StreamJob(spark, [q], outputs, listener, [name])
 
 
-def running_user_and_second_counts(messages: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def running_user_and_second_counts(messages: DataFrame, delay: str | None = DEFAULT_DELAY) -> DataFrame:
     """Cumulative edits per (username, ingest second) and per ingest second, in one aggregation.
 
     Every message counts once under its username and once under a NULL username; rows with a NULL
@@ -306,7 +306,7 @@ def run_count_fanout(
     messages: DataFrame,
     out: str,
     threshold: int = 100,
-    delay: str = DEFAULT_DELAY,
+    delay: str | None = DEFAULT_DELAY,
     trigger: dict = DEFAULT_TRIGGER,
     name: str = "fanout",
     tables: TableWriter | None = None,
@@ -319,6 +319,8 @@ def run_count_fanout(
     ``foreachBatch``. Per-user totals keep late messages, which the watermarked aggregation drops,
     so they are a second query over the same source with its own checkpoint.
 
+    With ``delay`` None, every message counts however late it comes, and the state keeps all seconds.
+
     ``tables`` stores each batch's changed rows; by default write logs under ``out`` (see
     :func:`log_tables`), for a long-running job a keyed store such as
     :func:`editpulse.sinks.jdbc.upsert_tables`. Checkpoints stay under ``out``.
