@@ -26,6 +26,16 @@ def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.resolve_serving_counts(tables.user_second_writes(spark, tables_dir))
 
 
+def flaggable(spark: SparkSession, tables_dir: str, threshold: int) -> DataFrame:
+    """The resolved store, cut to keys that could be flagged: those with a write above ``threshold``.
+
+    They are few, so only their writes are shuffled rather than the whole log.
+    """
+    writes = tables.user_second_writes(spark, tables_dir)
+    keys = reports.flagged_keys(writes, threshold).select(*reports.STORE_KEY).distinct()
+    return reports.resolve_serving_counts(writes.join(keys, [*reports.STORE_KEY], "left_semi"))
+
+
 def resolve_serving_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key, the value of the last batch that wrote it."""
     return store(spark, tables_dir)
@@ -38,12 +48,12 @@ def cumulative_serving_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def dashboard_flag_table(spark: SparkSession, tables_dir: str, threshold: int = 100, n: int = 5) -> DataFrame:
     """The ``n`` most recent flagged user seconds."""
-    return reports.latest_flags(store(spark, tables_dir), threshold, n)
+    return reports.latest_flags(flaggable(spark, tables_dir, threshold), threshold, n)
 
 
 def latest_flagged_user(spark: SparkSession, tables_dir: str, threshold: int = 100) -> DataFrame:
     """The user of the most recent flagged second."""
-    return reports.latest_flagged_user(store(spark, tables_dir), threshold)
+    return reports.latest_flagged_user(flaggable(spark, tables_dir, threshold), threshold)
 
 
 def dashboard_user_drilldown(spark: SparkSession, tables_dir: str, threshold: int = 100, n: int = 10) -> DataFrame:
