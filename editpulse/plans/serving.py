@@ -58,7 +58,7 @@ def latest_flagged_user(spark: SparkSession, tables_dir: str, threshold: int = 1
 
 def dashboard_user_drilldown(spark: SparkSession, tables_dir: str, threshold: int = 100, n: int = 10) -> DataFrame:
     """The latest flagged user's ``n`` newest stored counts."""
-    return reports.flagged_user_recent(store(spark, tables_dir), threshold, n)
+    return reports.flagged_user_recent_of(store(spark, tables_dir), latest_flagged_user(spark, tables_dir, threshold), n)
 
 
 def count_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
@@ -85,5 +85,5 @@ def lookup_user(spark: SparkSession, tables_dir: str, username: str | None = Non
     s = store(spark, tables_dir)
     if username is not None:
         return reports.lookup_user(s, username)
-    chosen = reports.latest_flagged_user(s)
+    chosen = latest_flagged_user(spark, tables_dir)
     return s.join(chosen, "username", "left_semi").select("username", "edit_time", "edit_count")
