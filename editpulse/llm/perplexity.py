@@ -2,17 +2,18 @@
 
 The model predicts each character from the three before it, with modified Kneser-Ney smoothing. Spark
 counts all four-character sequences of the corpus and derives every probability. Scoring looks them
-up in arrays sorted by hash. Each language gets a lower and an upper bound of perplexity: text far
+up in arrays sorted by hash, a bounded part of the sequences at a time. Each language gets a lower and an upper bound of perplexity: text far
 below repeats itself, text far above isn't prose in that language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,10 @@ from editpulse.llm.arrays import BYTE_HASH, IN_WORD, mix, per_document, pieces,
 from editpulse.llm.tables import documents, read_documents, stored
 
 ORDER = 4
-# Each order keeps at most 2**HASH_BITS sequences for scoring, the most frequent of those that share
-# the first bits of their hash. That bounds what is broadcast, however large the corpus.
+# Scoring takes the sequences in parts of about this size, each sent to the executors on its own. A
+# larger corpus has more parts, and its texts are read once for each.
+PART_SEQUENCES = 4_000_000
+# So many first bits of a hash have an entry in the index of a part.
 HASH_BITS = 21
 # Half width of a band in robust standard deviations, and the characters by which short texts are
 # drawn towards the middle of their language.
@@ -118,17 +121,15 @@ def _added(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
 
 
 def kneser_ney(counts: DataFrame) -> DataFrame:
-    """(kind, size, sequence, value, weight): the smoothed model for sequences of up to ``ORDER`` characters.
+    """(sequence, value): the smoothed log probability of the last character of each sequence after the others.
 
-    Of kind "p", value is the log probability of the last character after the others; of kind
-    "backoff" the log weight that the sequence, as a context, leaves to shorter ones. Shorter
-    sequences count by the different characters seen before them, as the method asks.
+    Shorter sequences count by the different characters seen before them, as the method asks.
     """
     levels = {ORDER: stored(counts, "sequences")}
     for size in range(ORDER - 1, 0, -1):
         shorter = levels[size + 1].select(_last("sequence", size).alias("sequence"))
         levels[size] = stored(shorter.groupBy("sequence").agg(F.count("*").alias("n")), "sequences")
-    parts, lower = [], None
+    lower = None
     for size in range(1, ORDER + 1):
         rows = levels[size].withColumn("context", F.shiftrightunsigned("sequence", 16))
         rows = rows.withColumn("discount", _discount(rows))
@@ -136,12 +137,9 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         rows = rows.join(stored(seen, "contexts"), "context").withColumn("rest", _last("sequence", size - 1))
         rows = rows.withColumn("lower_p", F.lit(2.0**-16)) if lower is None else rows.join(lower, "rest")
         p = (F.col("n") - F.col("discount")) / F.col("total") + F.col("backoff") * F.col("lower_p")
-        level = stored(rows.select("sequence", "context", "n", "total", "backoff", p.alias("p")), "level")
+        level = stored(rows.select("sequence", p.alias("p")), "level")
         lower = level.select(F.col("sequence").alias("rest"), F.col("p").alias("lower_p"))
-        parts.append(level.select(F.lit("p").alias("kind"), F.lit(size).alias("size"), "sequence", F.log("p").alias("value"), F.col("n").alias("weight")))
-        contexts = level.groupBy("context").agg(F.first(F.log("backoff")).alias("value"), F.first("total").alias("weight"))
-        parts.append(contexts.select(F.lit("backoff").alias("kind"), F.lit(size - 1).alias("size"), F.col("context").alias("sequence"), "value", "weight"))
-    return reduce(DataFrame.unionByName, parts)
+    return level.select("sequence", F.log("p").alias("value"))
 
 
 def _last(sequence: str, size: int) -> Column:
@@ -170,43 +168,29 @@ class HashArray:
         self.begin = (np.cumsum(count) - count).astype(np.int32)
         self.deepest = int(count.max())
 
-    def find(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Values of the sequences, and whether they are there."""
+    def find(self, sequences: np.ndarray) -> np.ndarray:
+        """Values of the sequences, all of which must be there."""
         wanted = mix(sequences)
         at = self.begin[(wanted >> np.uint64(64 - HASH_BITS)).astype(np.int64)]
-        found = self.hashes[at] == wanted
-        missing = np.flatnonzero(~found)
+        missing = np.flatnonzero(self.hashes[at] != wanted)
         for _ in range(1, self.deepest):
-            at[missing] = np.minimum(at[missing] + 1, len(self.hashes) - 1)
-            hit = self.hashes[at[missing]] == wanted[missing]
-            found[missing[hit]] = True
-            missing = missing[~hit]
-        return self.values[at], found
+            at[missing] += 1
+            missing = missing[self.hashes[at[missing]] != wanted[missing]]
+        return self.values[at]
 
 
-def load_model(model: DataFrame) -> dict[tuple[str, int], HashArray]:
-    """The model as hash arrays by kind and size, each with at most ``2**HASH_BITS`` sequences."""
-    bucket = F.shiftrightunsigned(F.xxhash64("sequence"), 64 - HASH_BITS).alias("bucket")
-    heaviest = F.max_by(F.struct("sequence", "value"), F.struct("weight", "sequence")).alias("best")
-    rows = model.groupBy("kind", "size", bucket).agg(heaviest).select("kind", "size", "best.*").toPandas()
-    return {key: HashArray(part["sequence"].to_numpy(np.int64), part["value"].to_numpy()) for key, part in rows.groupby(["kind", "size"])}
+def load_part(model: DataFrame, part: int, parts: int) -> HashArray:
+    """The sequences of the model that leave the remainder ``part`` when divided by ``parts``."""
+    rows = model.where(F.pmod("sequence", F.lit(parts)) == part).toPandas()
+    return HashArray(rows["sequence"].to_numpy(np.int64), rows["value"].to_numpy())
 
 
-def surprise(texts: pa.Array, model: dict[tuple[str, int], HashArray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum over each text of the negative log probabilities of its characters, and its length."""
+def surprise(texts: pa.Array, model: HashArray, part: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sum over each text of the negative log probabilities of its characters in one part of the model, and its length."""
     sequences, lengths = _sequences(texts)
+    own = np.flatnonzero(sequences.view(np.int64) % parts == part) if parts > 1 else slice(None)
     value = np.zeros(len(sequences))
-    todo = np.arange(len(sequences))
-    for size in range(ORDER, 0, -1):
-        if not len(todo) or ("p", size) not in model:
-            break
-        own = sequences[todo] & np.uint64((1 << (16 * size)) - 1)
-        p, found = model["p", size].find(own)
-        value[todo[found]] += p[found]
-        todo, own = todo[~found], own[~found]
-        backoff, found = model["backoff", size - 1].find(own >> np.uint64(16))
-        value[todo] += np.where(found, backoff, 0)
-    value[todo] -= 16 * np.log(2)
+    value[own] = model.find(sequences[own])
     return -sums(value, lengths), lengths
 
 
@@ -218,18 +202,26 @@ def judge(docs: DataFrame, deviations: float = BAND_DEVIATIONS) -> DataFrame:
     the band of their language: the median of the others, ``deviations`` robust standard deviations
     to each side. Short texts are drawn towards the median. Rows without lang have their own band.
     """
-    model = docs.sparkSession.sparkContext.broadcast(load_model(kneser_ney(count_sequences(docs))))
+    model = kneser_ney(count_sequences(docs))
+    # An odd number of parts: remainders then depend on all characters of a sequence.
+    parts = model.count() // PART_SEQUENCES | 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(part: int, array: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            total, n = surprise(piece.column("text"), model.value)
-            columns = [piece.column("doc_id"), piece.column("lang"), *map(pa.array, measure(piece.column("text")))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(total), pa.array(n)], [*_COLUMNS])
+            total, n = surprise(piece.column("text"), array.value, part, parts)
+            # The first part brings the measures, so that sums over all parts have them once.
+            measures = [*measure(piece.column("text")), total, n] if part == 0 else [*[n * 0] * 5, total, n * 0]
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("lang"), *map(pa.array, measures)], [*_COLUMNS])
 
     lang = F.coalesce("lang", F.lit("")).alias("lang")
     schema = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double, n_chars long"
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    rows = docs.select("doc_id", lang, "text").mapInArrow(run, schema).withColumn("base_failed", failed)
+    texts, context = docs.select("doc_id", lang, "text"), docs.sparkSession.sparkContext
+    scored = [texts.mapInArrow(partial(run, part, context.broadcast(load_part(model, part, parts))), schema) for part in range(parts)]
+    rows = reduce(DataFrame.unionByName, scored)
+    if parts > 1:
+        rows = rows.groupBy("doc_id", "lang").agg(*[F.sum(c).alias(c) for c in _COLUMNS[2:]])
+    rows = rows.withColumn("base_failed", failed)
     rows = stored(rows.withColumn("mean", F.col("surprise") / F.greatest("n_chars", F.lit(1))), "measured")
     quartiles = F.percentile_approx("mean", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10000))
     bands = rows.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))

@@ -139,6 +139,23 @@ def test_quality_measures(spark, docs):
     assert all(got[i].kept for i in range(10, 40))
 
 
+def test_perplexity_uses_every_sequence_of_the_corpus(spark, monkeypatch):
+    chance = random.Random(8)
+    texts = ["".join(chr(chance.randrange(0x4E00, 0x9000)) for _ in range(30_000)), prose(ENGLISH, 60, 1), "", prose(GERMAN, 60, 2)]
+    docs = table(spark, list(enumerate(texts)))
+    value = dict(perplexity.kneser_ney(perplexity.count_sequences(docs)).select("sequence", "value").toPandas().itertuples(index=False))
+    want = []
+    for text in texts:
+        codes = [0, 0, 0, *map(ord, text)]
+        packed = [int.from_bytes(b"".join(c.to_bytes(2, "big") for c in codes[i : i + 4]), "big", signed=False) for i in range(len(text))]
+        want.append(np.exp(-sum(value[s - (s >> 63 << 64)] for s in packed) / max(len(text), 1)))
+    for size in (perplexity.PART_SEQUENCES, 7_000):
+        monkeypatch.setattr(perplexity, "PART_SEQUENCES", size)
+        got = by_id(perplexity.judge(docs))
+        assert np.allclose([got[i].perplexity for i in range(4)], want, rtol=1e-5)
+        assert [got[i].n_words for i in range(4)] == [1, 60, 0, 60]
+
+
 def test_personal_data(spark):
     text = "write x.55@mail4.example.com or call (017) 555-7713, card 4111 1111 1111 1111 from 10.20.30.40"
     got = by_id(personal_data.find_personal_data(table(spark, [(1, text), (2, None), (3, "in 1999 there were 12")]), personal_data.train(EXAMPLES.strip().splitlines())))
