@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from editpulse.llm.exact_copies import mark_copies
 from editpulse.llm.language import UNKNOWN, label_languages, train
-from editpulse.llm.mixing import mix_sources
+from editpulse.llm.mixing import mixed_passages
 from editpulse.llm.similarity_join import similar_documents
 from editpulse.llm.subwords import MODEL_FILE, encode
 from editpulse.llm.tables import stored
@@ -33,15 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them.
-
-    Of a document taken 1.3 times over there are one or two copies, two with a chance of 0.3.
-    """
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
-    copies = F.floor(F.col("taken") / F.col("size") + chance).cast("int")
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", copies.alias("copies")).where("copies > 0")
-    repeated = docs.join(stored(taken, "copies"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    """The passages of documents that the mix draws, each as often as it is drawn."""
+    return mixed_passages(docs).select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

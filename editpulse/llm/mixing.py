@@ -4,17 +4,21 @@ The words of each source, its documents in a fixed order, are cut into blocks of
 output shard draws how many blocks it takes from each source. The draws of a source are numbered
 over all shards, a pseudorandom permutation maps each number to a block, and documents receive what
 was taken from their blocks. A source asked for more than it has starts again with another
-permutation, so repeats are even.
+permutation, so repeats are even. The mix itself is the text of the drawn blocks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from editpulse.llm.arrays import mix
+from editpulse.llm.arrays import mix, pieces, text_bytes, words
 from editpulse.llm.tables import documents, read_documents, stored
 
 BLOCK_WORDS = 256
@@ -110,12 +114,11 @@ def draw_blocks(targets: DataFrame, seed: int = SEED, shard_blocks: int = SHARD_
     return numbers.select("shard", "source", permuted(F.expr("number % blocks"), "blocks", key).alias("block"))
 
 
-def mix_sources(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """doc_id, size, source_size, target and taken (words the mix takes, repeats counted) per document.
+def _blocks_of_documents(docs: DataFrame, seed: int, block_words: int) -> tuple[DataFrame, DataFrame]:
+    """Parts of documents by block, and the targets of the sources.
 
-    Null texts have no words and give none; documents without a source are a source of their own.
-    The same rows and seed give the same mix. No document gives more than ``MAX_PASSES`` times its
-    words.
+    A part has doc_id, source, size, start, the words from ``first_word`` to before ``end_word`` that
+    lie in the block, and ``times``: how often the mix takes the block, null for never.
     """
     sizes = stored(documents(docs).select("doc_id", "source", n_words("text").alias("size")), "sizes")
     by_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -125,16 +128,53 @@ def mix_sources(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORD
     cut = F.expr(f"explode_outer(IF(size > 0, sequence(start div {block_words}, (start + size - 1) div {block_words}), NULL))")
     spans = _in_order(sizes).select("*", cut.alias("block")).alias("s")
     times = draw_blocks(targets, seed).groupBy("source", "block").agg(F.count("*").alias("times")).alias("t")
-    inside = F.expr(f"least(start + size, (s.block + 1) * {block_words}) - greatest(start, s.block * {block_words})")
-    taken = (
-        spans.join(times, F.expr("s.source <=> t.source AND s.block = t.block"), "left")
-        .groupBy("doc_id", "s.source", "size", "start")
-        .agg(F.coalesce(F.sum(inside * F.col("times")), F.lit(0)).alias("taken"))
-        .alias("d")
-    )
+    first = F.expr(f"greatest(s.block * {block_words} - start, 0L)").alias("first_word")
+    end = F.expr(f"least((s.block + 1) * {block_words} - start, size)").alias("end_word")
+    parts = spans.join(times, F.expr("s.source <=> t.source AND s.block = t.block"), "left")
+    return parts.select("doc_id", "s.source", "size", "start", first, end, "times"), targets
+
+
+def mix_sources(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """doc_id, size, source_size, target and taken (words the mix takes, repeats counted) per document.
+
+    Null texts have no words and give none; documents without a source are a source of their own.
+    The same rows and seed give the same mix. No document gives more than ``MAX_PASSES`` times its
+    words.
+    """
+    parts, targets = _blocks_of_documents(docs, seed, block_words)
+    words_taken = F.coalesce(F.sum(F.expr("(end_word - first_word) * times")), F.lit(0)).alias("taken")
+    taken = parts.groupBy("doc_id", "source", "size", "start").agg(words_taken).alias("d")
     return taken.join(targets.alias("g"), F.expr("d.source <=> g.source")).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def mixed_passages(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The text of the mix that :func:`mix_sources` counts: a row for each document in each drawn block, repeats included.
+
+    Rows have the columns of ``docs``, with only the words from ``first_word`` to before ``end_word``
+    as their text, and these two.
+    """
+    parts, _ = _blocks_of_documents(docs, seed, block_words)
+    drawn = F.collect_list(F.struct("first_word", "end_word", "times")).alias("drawn_parts")
+    drawn = stored(parts.where("times > 0").groupBy("doc_id").agg(drawn), "drawn")
+    schema = StructType([*docs.schema, StructField("first_word", LongType()), StructField("end_word", LongType())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            data, offsets = text_bytes(piece.column("text"))
+            starts, ends, counts = words(data, offsets)
+            parts = piece.column("drawn_parts")
+            first, end, times = (parts.flatten().field(i).to_numpy() for i in range(3))
+            row = np.repeat(np.arange(len(parts)), parts.value_lengths().to_numpy())
+            row, first, end = (np.repeat(x, times) for x in (row, first, end))
+            before = (np.cumsum(counts) - counts)[row]
+            texts = [data[a:b].tobytes() for a, b in zip(starts[before + first], ends[before + end - 1])]
+            columns = {c: piece.column(c).take(pa.array(row)) for c in schema.names[:-2] if c != "text"}
+            columns |= {"text": pa.array(texts, pa.binary()).cast(pa.string()), "first_word": pa.array(first), "end_word": pa.array(end)}
+            yield pa.RecordBatch.from_arrays([columns[c] for c in schema.names], schema.names)
+
+    return docs.join(drawn, "doc_id").select(*docs.columns, "drawn_parts").mapInArrow(cut, schema)
+
+
 def _in_order(sizes: DataFrame) -> DataFrame:
     """``sizes`` with ``start``, the words of the same source before each document.
 

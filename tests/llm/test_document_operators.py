@@ -12,6 +12,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from editpulse.llm import exact_copies, language, main_text, mixing, personal_data, perplexity, quotations, similarity_join, subwords, toxicity
 from editpulse.llm.personal_data_examples import EXAMPLES
 
@@ -125,6 +126,26 @@ def test_mix_stays_close_to_targets(spark):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 0.05 * own[0].target + 32
 
 
+def test_mixed_texts_are_the_words_that_the_mix_counts(spark):
+    rows = [(i, prose(ENGLISH, 100, i).replace(" ", " \n", 3), "en", f"s{i % 2}") for i in range(300)]
+    rows += [(900, " " + prose(GERMAN, 20_000, 1) + " ", "de", "long"), (901, None, None, "s0"), (902, "x é", None, None)]
+    docs = table(spark, rows)
+    counted = by_id(mixing.mix_sources(docs))
+    texts = {r[0]: r[1] for r in rows}
+    words, of_source = dict.fromkeys(counted, 0), {}
+    for r in mixing.mixed_passages(docs).collect():
+        assert r.text in texts[r.doc_id] and r.text.split() == texts[r.doc_id].split()[r.first_word : r.end_word]
+        words[r.doc_id] += len(r.text.split())
+    assert words == {i: r.taken for i, r in counted.items()}
+
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert mixed.columns == docs.columns
+    for r in mixed.collect():
+        of_source[r.source] = of_source.get(r.source, 0) + len(r.text.split())
+    target = {r[3]: counted[r[0]].target for r in rows}
+    assert all(abs(of_source[s] - target[s]) <= 0.05 * target[s] + 512 for s in ("s0", "s1", "long"))
+
+
 def test_source_order_is_a_permutation():
     for size in (1, 2, 5, 64, 1000):
         places = mixing.permute(np.arange(size), np.full(size, size), np.full(size, 9))
