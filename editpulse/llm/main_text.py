@@ -1,8 +1,8 @@
 """Extract the main text of web pages.
 
 Parser events are turned into lines of text, one for each block of the page. Each line has a ratio of
-text to tags; the ratios are smoothed with a Gaussian, and a threshold splits the page into content
-and the rest. Regions that markup names as menus, adverts and the like are left out beforehand.
+text to tags; the ratios are smoothed with a Gaussian, and a threshold finds the region that holds the
+article. Regions that markup names as menus, adverts and the like are left out beforehand.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ SMOOTHING = 1.5
 LEFT_OUT = frozenset(
     "head title script style noscript template nav aside form button select textarea iframe svg canvas object menu dialog footer".split()
 )
-# Words in class, id or role that name such a region.
+# Whole names in class, id or role that mark such a region.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related share sharing "
@@ -36,7 +36,6 @@ BLOCKS = frozenset(
 REGIONS = frozenset("article aside body div footer header main section table td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_NAMES = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
@@ -48,7 +47,8 @@ class Lines(HTMLParser):
         self.lines: list[tuple[str, int, int, bool]] = []
         self.text: list[str] = []
         self.tags = 0
-        self.regions = 0
+        # The region around each region, which has a lower number.
+        self.around = [0]
         # Open elements: tag, region, left out, inside an article.
         self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
 
@@ -70,10 +70,11 @@ class Lines(HTMLParser):
         if tag in VOID:
             return
         _, region, left_out, article = self.open[-1]
-        if tag in REGIONS:
-            self.regions += 1
-            region = self.regions
-        names = {name for key, value in attrs if key in ("class", "id", "role") and value for name in _NAMES.findall(value.lower())}
+        # What stands inside an article is part of it, as is a section of what is around it.
+        if tag in REGIONS and tag != "section" and not article:
+            self.around.append(region)
+            region = len(self.around) - 1
+        names = {name for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()}
         left_out = left_out or tag in LEFT_OUT or (tag == "header" and not article) or (tag not in ("html", "body") and not names.isdisjoint(LEFT_OUT_NAMES))
         self.open.append((tag, region, left_out, article or tag in ("article", "main")))
 
@@ -106,9 +107,9 @@ class Lines(HTMLParser):
 def main_text(html: str) -> str:
     """The blocks of the main text, joined by line feeds.
 
-    A region is content if one of its lines has a smoothed ratio above the threshold, the standard
-    deviation of all ratios or half of the largest one, whichever is less; all its lines are kept.
-    Where a page marks its article, only regions inside it count.
+    Lines with a smoothed ratio above the threshold, the standard deviation of all ratios or half of
+    the largest one, whichever is less, are content. The smallest region around all of them is kept
+    whole, short lines included. Where a page marks its article, only lines inside it count.
     """
     parser = Lines()
     parser.feed(html)
@@ -124,8 +125,15 @@ def main_text(html: str) -> str:
     kernel = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
     smooth = np.convolve(np.pad(ratios, 4, mode="edge"), kernel / kernel.sum(), mode="valid")
     threshold = min(ratios.std(), smooth.max() / 2)
-    content = {line[2] for line, value in zip(lines, smooth) if value >= threshold}
-    return "\n".join(line[0] for line in lines if line[2] in content)
+    content = [line[2] for line, value in zip(lines, smooth) if value >= threshold]
+    # Regions are numbered as they open, so those inside a region follow it up to its last one.
+    last = list(range(len(parser.around)))
+    for region in range(len(last) - 1, 0, -1):
+        last[parser.around[region]] = max(last[parser.around[region]], last[region])
+    chosen, furthest = min(content), max(content)
+    while last[chosen] < furthest:
+        chosen = parser.around[chosen]
+    return "\n".join(line[0] for line in lines if chosen <= line[2] <= last[chosen])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -212,6 +212,17 @@ def test_main_text():
     assert main_text.main_text("") == "" and main_text.main_text("<nav>menu</nav>") == ""
 
 
+def test_main_text_keeps_short_blocks_of_the_article():
+    paragraphs = [f"{i} " + "word " * 119 + "end" for i in range(8)]
+    cells = [f"c{i}" for i in range(30)]
+    inner = "".join(f"<p>{p}</p>" for p in paragraphs) + "<table>" + "".join(f"<tr><td>{c}</td></tr>" for c in cells) + "</table>"
+    inner += "<section><h2>Sources</h2><p>None.</p></section><div class='share'>Send it</div>"
+    want = "\n".join([*paragraphs, *cells, "Sources", "None."])
+    menu = "<div><ul>" + "<li><a href=x>Go</a></li>" * 20 + "</ul></div>"
+    for start, end in (("<article class='post comments-open'>", "</article>"), ("<div class='content has-sidebar'>", "</div>")):
+        assert main_text.main_text(f"<html><body>{menu}{start}{inner}{end}{menu}</body></html>") == want
+
+
 def test_quotations_make_reply_order(spark):
     rows = [
         (1, 0, "ann", "Shall we meet on Monday?\n\nI could come by train."),
