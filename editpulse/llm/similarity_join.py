@@ -4,7 +4,8 @@ The global order of all shingles, by hash, is cut into ranges. Each range finds
 its shingles two or more different texts share; a text can only be similar to another if enough of
 its shingles are shared at all, which rules out most documents before any pair exists. For the
 pairs that remain, each fragment of the order counts its part of the overlap, and the parts are
-summed per pair.
+summed per pair. Such pairs are only made until every component is connected; all links of a text are
+then counted within its component, between blocks of texts, without a row for any pair.
 """
 
 from __future__ import annotations
@@ -33,17 +34,24 @@ FRAGMENT_BITS = 3
 PAIRS_PER_ROW = 4
 # Further leaders go on while a round leaves at most this share of the pairs.
 WORTH_A_ROUND = 0.9
+# Links are counted between two blocks of texts at a time. A block has at most about so many texts and
+# shingles; a component with fewer is cut, too, so that several tasks share its work.
+BLOCK_TEXTS = 1_000
+BLOCK_SHINGLES = 1_000_000
+SHARED_BLOCK_TEXTS = 64
+SHARED_BLOCKS = 32
 # Frequent shingles come after all others, by the texts of the sample that have them.
 _FREQUENT = np.int32(2**30)
 
 
-def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, with_links: bool = False) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable over links) per document.
 
     Two documents link when 100 * shared shingles >= ``min_percent`` * all their shingles. Null and
     blank texts have no shingles and link with nothing; texts of one to four words have one. Texts
     with equal sets are compared once. The result is exact: frequent shingles are only taken later
-    in the order, never left out.
+    in the order, never left out. ``with_links`` adds n_links: how many different other texts a
+    document links with, where texts with equal sets count as one.
     """
     docs = documents(docs)
     sets = stored(docs.select("doc_id", "text").mapInArrow(_set_keys, "doc_id long, n_shingles long, set_key long"), "sets")
@@ -52,12 +60,13 @@ def similar_documents(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFr
         "classes",
     )
     members = _with_enough_shared(docs, classes, min_percent)
-    links = _links(members, min_percent)
-    roots = connected_components(links)
+    roots = connected_components(_links(members, min_percent))
     nodes = classes.select("set_key", "node").join(roots, "node", "left")
-    return sets.join(nodes, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")
-    )
+    columns = ["doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")]
+    if with_links:
+        nodes = nodes.join(_count_links(members, roots, min_percent), "node", "left")
+        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return sets.join(nodes, "set_key", "left").select(*columns)
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -271,6 +280,71 @@ def _compare(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", overlap.alias("overlap"))
 
 
+def _count_links(members: DataFrame, roots: DataFrame, min_percent: int) -> DataFrame:
+    """(node, n_links) of the texts in components of several: with how many others each one links.
+
+    Every text of a component is compared with every other. Each pair of blocks is a group of rows.
+    """
+    texts = members.select("node", F.size("shared").alias("size")).join(roots, "node", "left")
+    texts = stored(texts.select("node", "size", F.coalesce("component", "node").alias("component")), "texts")
+    shares = F.least(F.count("*") / SHARED_BLOCK_TEXTS, F.lit(float(SHARED_BLOCKS)))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES, shares)).cast("int")
+    several = texts.groupBy("component").agg(F.count("*").alias("texts"), blocks.alias("blocks")).where("texts > 1")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own")
+    placed = stored(texts.join(several, "component").select("node", "component", "blocks", own), "blocks")
+
+    rows = members.join(placed, "node").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    pair = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    rows = rows.select("component", *pair, "own", "node", "n", F.col("shared.shingle").alias("shingles"))
+    dealt = rows.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
+    counted = dealt.mapInArrow(partial(_links_between_blocks, min_percent), "node long, links long")
+    return counted.groupBy("node").agg(F.sum("links").alias("n_links"))
+
+
+def _links_between_blocks(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows sorted by pair of blocks: each text's links with texts of the other block, or of its own if both are the same."""
+
+    def groups():
+        held, last = [], None
+        for batch in batches:
+            keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
+            edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+            for start, end in zip(edges[:-1], edges[1:]):
+                if start == end:
+                    continue
+                key = tuple(keys[:, start])
+                if held and key != last:
+                    yield held
+                    held = []
+                held.append(batch.slice(start, end - start))
+                last = key
+        if held:
+            yield held
+
+    for held in groups():
+        low, high, own, node, n = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(1, 6))
+        sizes = np.concatenate([b.column(6).value_lengths().to_numpy() for b in held])
+        kinds, column = np.unique(np.concatenate([b.column(6).flatten().to_numpy() for b in held]), return_inverse=True)
+        order = np.argsort(column, kind="stable")
+        row, column = np.repeat(np.arange(len(node)), sizes)[order], column[order]
+        a, b = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        overlap = np.zeros((len(a), len(b)), np.float32)
+        width = max(1, min(len(kinds), 4096))
+        for first in range(0, len(kinds), width):
+            here = slice(*np.searchsorted(column, (first, first + width)))
+            has = np.zeros((len(node), width), np.float32)
+            has[row[here], column[here] - first] = 1
+            overlap += has[a] @ has[b].T
+        linked = (100 + min_percent) * overlap.astype(np.int64) >= min_percent * (n[a][:, None] + n[b])
+        links = np.zeros(len(node), np.int64)
+        if low[0] == high[0]:
+            np.fill_diagonal(linked, False)
+            links[a] = linked.sum(axis=1)
+        else:
+            links[a], links[b] = linked.sum(axis=1), linked.sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(links)], ["node", "links"])
+
+
 def similar_document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which documents are near copies of each other, over the whole documents table."""
-    return similar_documents(read_documents(spark, tables_dir))
+    """Which documents are near copies of each other, and how many texts each links with, over the whole documents table."""
+    return similar_documents(read_documents(spark, tables_dir), with_links=True)

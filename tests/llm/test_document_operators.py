@@ -78,8 +78,11 @@ def test_similar_documents_equal_brute_force_in_a_group_with_many_near_copies(sp
             for b in range(a):
                 if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
-    got = by_id(similarity_join.similar_documents(table(spark, list(enumerate(texts)))))
+    got = by_id(similarity_join.similar_documents(table(spark, list(enumerate(texts))), with_links=True))
     assert [got[i].component_id for i in range(len(texts))] == root
+    different = {frozenset(s) for s in sets}
+    links = [sum(s != other and 100 * len(s & other) >= 75 * len(s | other) for other in different) for s in sets]
+    assert [got[i].n_links for i in range(len(texts))] == links and max(links) > 20
 
 
 def test_languages_and_mixed_spans(spark, docs):
