@@ -70,13 +70,18 @@ def find_phrases(index: DataFrame, parts: DataFrame, slack: int = SLACK) -> Data
     start = (F.col("pos") - F.col("place")).alias("start")
     found = index.join(rarest, "term").select("row", start, "phrase", "size", F.lit(True).alias("exact"))
     second = parts.where("rank = 2")
-    found = stored(_narrow(found, second, index.join(second.select("term").distinct(), "term", "left_semi"), 1, slack), "matches")
-    in_question = found.where("size > 2").select("row").distinct()
-    return stored(_narrow(found, parts.where("rank > 2"), index.join(in_question, "row", "left_semi"), 2, slack), "matches")
+    lists = index.join(second.select("term").distinct(), "term", "left_semi")
+    found = stored(_narrow(found, second, lists, 1, 2, slack), "matches")
+    # Stored for its true size: only then does Spark see whether it is small enough to leave the index unshuffled.
+    in_question = stored(found.where("size > 2").select("row").distinct(), "in-question")
+    return stored(_narrow(found, parts.where("rank > 2"), index.join(in_question, "row", "left_semi"), 2, None, slack), "matches")
 
 
-def _narrow(found: DataFrame, parts: DataFrame, lists: DataFrame, met: int, slack: int) -> DataFrame:
-    """The matches in ``found``, which have ``met`` terms each, that also have the terms in ``parts`` where they belong."""
+def _narrow(found: DataFrame, parts: DataFrame, lists: DataFrame, met: int, upto: int | None, slack: int) -> DataFrame:
+    """The matches in ``found`` that also have the terms in ``parts`` where they belong.
+
+    The ``met`` rarest terms of each phrase are met already; ``parts`` has those after them, ``upto`` a rank or all.
+    """
     place = F.expr("shiftleft(1L, place)")
     expected = (
         found.where(F.col("size") > met)
@@ -91,8 +96,8 @@ def _narrow(found: DataFrame, parts: DataFrame, lists: DataFrame, met: int, slac
     narrowed = (
         expected.join(lists.select("row", "pos", "term"), ["row", "pos", "term"])
         .groupBy("row", "start", "phrase", "size", "exact")
-        .agg(near.alias("near_terms"), exact.alias("exact_terms"), F.lit(met).alias("met"))
-        .where("near_terms = size - met" if met > 1 else "near_terms = 1")
+        .agg(near.alias("near_terms"), exact.alias("exact_terms"))
+        .where(F.col("near_terms") == (F.col("size") if upto is None else F.lit(upto)) - met)
         .withColumn("exact", F.col("exact") & (F.col("exact_terms") == F.col("near_terms")))
     )
     return narrowed.select("row", "start", "phrase", "size", "exact").unionByName(found.where(F.col("size") <= met))
