@@ -154,53 +154,57 @@ def user_rate_zscore_flags(per_second: DataFrame, z: float = 3.0) -> DataFrame:
     )
 
 
-def merge_runs(points: DataFrame, gap_seconds: int, bucket_seconds: int) -> DataFrame:
-    """Merge each user's active seconds into runs where consecutive seconds are at most
-    ``gap_seconds`` apart: ``username, start_time, end_time, seconds, edits``.
+def merge_positions(points: DataFrame, key: str, gap: int, bucket: int) -> DataFrame:
+    """Merge the positions ``t`` of each ``key`` into runs in which neighbours are at most ``gap`` apart:
+    ``key, s, e, n, w`` with the first and last position, their number, and the sum of their ``w``.
 
-    Input: one row per ``(username, edit_time)`` with ``edit_count``. Exact, in two levels, so no
-    task ever orders all of one user's seconds:
+    Exact, in two levels, so no task ever orders all positions of one key:
 
-    1. Within each (user, time bucket of ``bucket_seconds``), runs are numbered by a window over at
-       most ``bucket_seconds`` rows.
+    1. Within each (key, bucket of ``bucket`` positions), runs are numbered by a window over at most
+       ``bucket`` rows.
     2. A run that is neither the first nor the last of its bucket has closer neighbours inside the
        bucket on both sides, so it is final. Only first and last runs can join runs of other
-       buckets; they are merged by a second window per user over at most two rows per active
-       bucket.
+       buckets; they are merged by a second window per key over at most two rows per used bucket.
 
-    ``bucket_seconds`` must be at least ``gap_seconds``.
+    ``bucket`` must be at least ``gap``.
     """
-    if bucket_seconds < gap_seconds:
-        raise ValueError("bucket_seconds must be at least gap_seconds")
-    pts = points.select(
-        "username",
-        F.unix_seconds("edit_time").alias("t"),
-        F.col(COUNT).alias("w"),
-    ).withColumn("b", F.floor(F.col("t") / bucket_seconds))
-    w1 = Window.partitionBy("username", "b").orderBy("t")
+    pts = points.select(key, "t", "w").withColumn("b", F.floor(F.col("t") / bucket))
+    w1 = Window.partitionBy(key, "b").orderBy("t")
     prev = F.lag("t").over(w1)
-    starts = F.when(prev.isNull() | (F.col("t") - prev > gap_seconds), 1).otherwise(0)
+    starts = F.when(prev.isNull() | (F.col("t") - prev > gap), 1).otherwise(0)
     numbered = pts.withColumn("new", starts).withColumn(
         "run", F.sum("new").over(w1.rowsBetween(Window.unboundedPreceding, 0))
     )
-    runs = numbered.groupBy("username", "b", "run").agg(
+    runs = numbered.groupBy(key, "b", "run").agg(
         F.min("t").alias("s"), F.max("t").alias("e"), F.count(F.lit(1)).alias("n"), F.sum("w").alias("w")
     )
-    runs = runs.withColumn("last_run", F.max("run").over(Window.partitionBy("username", "b")))
+    runs = runs.withColumn("last_run", F.max("run").over(Window.partitionBy(key, "b")))
     edge = (F.col("run") == 1) | (F.col("run") == F.col("last_run"))
-    interior = runs.filter(~edge).select("username", "s", "e", "n", "w")
-    w2 = Window.partitionBy("username").orderBy("s")
+    interior = runs.filter(~edge).select(key, "s", "e", "n", "w")
+    w2 = Window.partitionBy(key).orderBy("s")
     prev_end = F.lag("e").over(w2)
-    joins = F.when(prev_end.isNull() | (F.col("s") - prev_end > gap_seconds), 1).otherwise(0)
+    joins = F.when(prev_end.isNull() | (F.col("s") - prev_end > gap), 1).otherwise(0)
     merged = (
         runs.filter(edge)
         .withColumn("new", joins)
         .withColumn("grp", F.sum("new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("username", "grp")
+        .groupBy(key, "grp")
         .agg(F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"), F.sum("w").alias("w"))
         .drop("grp")
     )
-    return interior.unionByName(merged).select(
+    return interior.unionByName(merged)
+
+
+def merge_runs(points: DataFrame, gap_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Merge each user's active seconds into runs where consecutive seconds are at most
+    ``gap_seconds`` apart: ``username, start_time, end_time, seconds, edits``.
+
+    Input: one row per ``(username, edit_time)`` with ``edit_count``. See :func:`merge_positions`.
+    """
+    if bucket_seconds < gap_seconds:
+        raise ValueError("bucket_seconds must be at least gap_seconds")
+    positions = points.select("username", F.unix_seconds("edit_time").alias("t"), F.col(COUNT).alias("w"))
+    return merge_positions(positions, "username", gap_seconds, bucket_seconds).select(
         "username",
         F.timestamp_seconds("s").alias("start_time"),
         F.timestamp_seconds("e").alias("end_time"),

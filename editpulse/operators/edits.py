@@ -62,6 +62,33 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def repair_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are no valid edits but open like one: typed edit columns where they can be repaired, else NULLs.
+
+    A line is repaired if only its spacing, the case of its tag, spaces in its title or a space in its edit
+    time is wrong. Title pieces are joined with underscores. Returns the line key, ``value``, ``repaired`` and
+    the seven edit columns.
+    """
+    broken = lines.filter(F.col("value").rlike(r"^ *(?i:REVISION)"))
+    valid = L.is_revision_line("value") & L.line_reject_reason("value").isNull()
+    pieces = F.split(F.trim(F.col("value"), F.lit(" ")), " +")
+
+    def fields(t):
+        n = F.size(t)
+        stamp = F.concat(F.get(t, n - 4), F.lit(" "), F.get(t, n - 3))
+        apart = L.parse_stamp(stamp).isNotNull()
+        edit_ts = F.when(apart, L.parse_stamp(stamp)).otherwise(L.parse_edit_time(F.get(t, n - 3)))
+        titles = n - F.when(apart, 7).otherwise(6)
+        title = F.when(titles > 0, F.array_join(F.slice(t, F.lit(4), F.greatest(titles, F.lit(0))), "_"))
+        ids = [L.digits_to_long(L.token(t, i)) for i in (1, 2)]
+        repaired = L.token(t, 0).rlike(r"^(?i:REVISION)\z") & ids[0].isNotNull() & ids[1].isNotNull() & edit_ts.isNotNull() & title.isNotNull()
+        values = (F.lit(L.REVISION_TAG), *ids, title, edit_ts, F.get(t, n - 2), L.digits_to_long(F.get(t, n - 1)))
+        repaired = F.coalesce(repaired, F.lit(False))
+        return [repaired.alias("repaired"), *[F.when(repaired, v).alias(c) for c, v in zip(L.EDIT_COLUMNS, values)]]
+
+    return _parsed_once(broken.filter(~valid), [*LINE_KEY, "value"], pieces, fields)
+
+
 def edit_log_table(lines: DataFrame) -> DataFrame:
     """Revision lines cut into seven unchecked text columns, as the raw edit-log store takes them."""
     names = ("revision", "article_id", "rev_id", "article_title", "edittimestamp", "username", "user_id")

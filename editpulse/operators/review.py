@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -73,3 +73,32 @@ def review_cases(edits: DataFrame, denylist: DataFrame, flagged_before: DataFram
             F.coalesce("listed", F.lit(False)).alias("listed"), F.coalesce("earlier_flags", F.lit(0)).alias("earlier_flags"),
         )
     )
+
+
+def find_block_evaders(edits: DataFrame, denylist: DataFrame, min_shared: int = 2, top: int = 10) -> DataFrame:
+    """For each listed user, the ``top`` unlisted users whose edited articles match theirs best, best first.
+
+    ``similarity`` is the number of articles both edited over the number that either did; fewer than
+    ``min_shared`` shared articles don't count. Only articles of listed users are paired, and pairs are
+    counted before the shuffle, so an article with many editors makes no group of its own.
+    """
+    names = denylist.select("username").filter(F.col("username").isNotNull()).distinct().withColumn("listed", F.lit(True))
+    edited = edits.select("username", "article_id").distinct()
+    users = edited.groupBy("username").agg(F.count(F.lit(1)).alias("articles")).join(names, "username", "left")
+    rows = edited.join(users, "username")
+    blocked = rows.filter("listed").select("article_id", "username", F.col("articles").alias("own_articles"))
+    others = rows.filter("listed IS NULL").select("article_id", F.col("username").alias("suspect"), "articles")
+    shared = (
+        others.join(blocked, "article_id")
+        .groupBy("username", "suspect", "own_articles", "articles")
+        .agg(F.count(F.lit(1)).alias("shared_articles"))
+        .filter(F.col("shared_articles") >= min_shared)
+    )
+    either = F.col("own_articles") + F.col("articles") - F.col("shared_articles")
+    best = Window.partitionBy("username").orderBy(F.desc("similarity"), "suspect")
+    return (
+        shared.withColumn("similarity", F.col("shared_articles") / either)
+        .withColumn("position", F.row_number().over(best))
+        .filter(F.col("position") <= top)
+        .select("username", "suspect", "position", "shared_articles", "similarity")
+    )

@@ -7,8 +7,9 @@ DataFrame. All of them start from :func:`valid_edits`, so every count uses the s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from editpulse.operators import activity, details, edits, review, sketches
+from editpulse.operators import activity, articles, details, edits, review, sketches
 from editpulse.session import use_utc
 from editpulse.sources import tables
 
@@ -158,3 +159,23 @@ def edit_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800)
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged seconds, flagged users and denylisted flagged users for a range of thresholds."""
     return activity.threshold_sweep(per_user_second(spark, tables_dir), tables.blocked_users(spark, tables_dir))
+
+
+def edit_wars(spark: SparkSession, tables_dir: str, min_turns: int = 4) -> DataFrame:
+    """Articles where two users keep editing over each other in turn."""
+    return articles.edit_wars(articles.article_turns(edits.latest_per_revision(valid_edits(spark, tables_dir))), min_turns)
+
+
+def reverted_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each editor's work is undone by others, to tell vandals from busy editors.
+
+    A revision reverts if the comment below any of its lines says so.
+    """
+    comments = revision_details(spark, tables_dir)
+    reverts = comments.filter(F.lower("comment").contains("revert"))
+    return articles.reverted_editors(edits.latest_per_revision(valid_edits(spark, tables_dir)), reverts)
+
+
+def find_block_evaders(spark: SparkSession, tables_dir: str, min_shared: int = 2, top: int = 10) -> DataFrame:
+    """For every listed user, the unlisted accounts that edit the same articles."""
+    return review.find_block_evaders(valid_edits(spark, tables_dir), tables.blocked_users(spark, tables_dir), min_shared, top)

@@ -76,8 +76,13 @@ def recent_per_user(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
 
 
 def flagged_user_history(spark: SparkSession, tables_dir: str, threshold: int = 100) -> DataFrame:
-    """Whole stored series of every flagged user."""
-    return reports.flagged_user_history(store(spark, tables_dir), threshold)
+    """Whole stored series of every flagged user.
+
+    The flagged users are found first, so only their writes are resolved.
+    """
+    users = reports.flagged_keys(flaggable(spark, tables_dir, threshold), threshold).select("username").distinct()
+    writes = tables.user_second_writes(spark, tables_dir).join(users, "username", "left_semi")
+    return reports.resolve_serving_counts(writes).select("username", "edit_time", "edit_count")
 
 
 def lookup_user(spark: SparkSession, tables_dir: str, username: str | None = None) -> DataFrame:

@@ -145,16 +145,6 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | N
     return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values]).select(*keys, *values)
 
 
-def snapshot_log(spark: SparkSession, path: str, keys: list[str], out: str, schema: str | None = None) -> DataFrame:
-    """Write a log's current table (per key, the latest batch's row) to a new Parquet table ``out``.
-
-    For long-running jobs: readers then read the snapshot instead of listing every batch folder.
-    The log itself is left as it is.
-    """
-    read_latest(spark, path, keys, schema).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
-
-
 def _listener(spark: SparkSession) -> LateRowCounter:
     counter = LateRowCounter()
     spark.streams.addListener(counter)

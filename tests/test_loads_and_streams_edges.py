@@ -5,6 +5,7 @@ from __future__ import annotations
 import bz2
 import datetime as dt
 import gzip
+import os
 
 import pytest
 
@@ -44,6 +45,47 @@ def test_load_from_files_equals_load_from_table(spark, tmp_path):
     assert [(r.line_no, r.value) for r in loads.stored_rejects(spark, str(tmp_path / "table")).collect()] == [(3, "REVISION broken")]
 
 
+def test_each_dump_file_is_loaded_once_and_flags_stay_current(spark, tmp_path):
+    folder, out, flags = tmp_path / "in", str(tmp_path / "out"), {}
+    folder.mkdir()
+    parts = {
+        "b.txt": [LINE.format(1, "Ann", 5), LINE.format(2, "Ann", 5), "REVISION broken"],
+        "a.txt.gz": [LINE.format(3, "Ann", 5), LINE.format(4, "ip:1", "ip:1"), LINE.format(5, "ip:1", "ip:1")],
+        "c.txt.bz2": [LINE.format(6, "ip:1", "ip:1"), "COMMENT x", LINE.format(7, "Bo", 6) + "\r"],
+    }
+    packed = {"b.txt": bytes, "a.txt.gz": gzip.compress, "c.txt.bz2": bz2.compress}
+
+    def run():
+        def keep(found):
+            flags.update({r.username: r.edit_count for r in found.collect()})
+
+        return sorted(map(tuple, loads.load_dump_files(spark, str(folder), out, threshold=2, keep_flags=keep).collect()))
+
+    seen = []
+    for name, lines in parts.items():
+        path = folder / name
+        path.write_bytes(packed[name](("\n".join(lines) + "\n").encode()))
+        # An old file may arrive last.
+        os.utime(path, (1_700_000_000 - 10**7 * len(seen),) * 2)
+        seen.append((run(), dict(flags)))
+        assert run() == seen[-1][0]
+    assert [f for _, f in seen] == [{}, {"Ann": 3}, {"Ann": 3, "ip:1": 3}]
+    rows = [(name, i, v) for name, lines in parts.items() for i, v in enumerate(lines, 1)]
+    table = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    assert seen[-1][0] == sorted(map(tuple, loads.load_lines(table, str(tmp_path / "table")).collect()))
+    assert [(r.file_name, r.line_no) for r in loads.stored_rejects(spark, out).collect()] == [("b.txt", 3)]
+
+
+def test_repaired_lines_join_the_edit_table(spark, tmp_path):
+    lines = ["REVISION 8 1 Two Words 2024-01-31T03:57:09Z Ann 5", "revision 8", "REVISION broken", LINE.format(2, "Bo", 6)]
+    base, out = str(tmp_path / "in"), str(tmp_path / "out")
+    table = spark.createDataFrame([("d.txt", i, v) for i, v in enumerate(lines, 1)], "file_name string, line_no bigint, value string")
+    table.write.parquet(f"{base}/dump_lines.parquet")
+    assert [(r.line_no, r.article_title) for r in loads.repair_rejected_lines(spark, base, out).collect()] == [(1, "Two_Words")]
+    assert [r.value for r in loads.stored_rejects(spark, out).collect()] == ["REVISION broken"]
+    assert [r.rev_id for r in loads.stored_edits(spark, out).collect()] == [1]
+
+
 def test_loads_without_valid_rows_are_empty(spark, tmp_path):
     base = tmp_path / "in"
     spark.createDataFrame([("d.txt", 1, "COMMENT x")], "file_name string, line_no bigint, value string").write.parquet(f"{base}/dump_lines.parquet")

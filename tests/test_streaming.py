@@ -9,6 +9,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from editpulse.sinks import files
 from editpulse.sources.messages import parquet_stream
@@ -297,10 +298,37 @@ def test_without_late_messages_stream_equals_batch(spark):
     assert job.dropped_as_late() == 0
 
 
-def test_snapshot_of_a_log_equals_its_resolved_table(spark):
-    out = tempfile.mkdtemp(prefix="log-")
-    rows = spark.createDataFrame([("A", BASE, 1), ("B", BASE, 2)], jobs.USER_SECOND_SCHEMA)
-    files.write_batch(rows, f"{out}/log", 0)
-    files.write_batch(spark.createDataFrame([("A", BASE, 5)], jobs.USER_SECOND_SCHEMA), f"{out}/log", 1)
-    snap = jobs.snapshot_log(spark, f"{out}/log", ["username", "edit_time"], f"{out}/snap", jobs.USER_SECOND_SCHEMA)
-    assert sorted((r.username, r.edit_count) for r in snap.collect()) == [("A", 5), ("B", 2)]
+def test_a_compacted_log_reads_the_same(spark, tmp_path):
+    log, keys = str(tmp_path / "log"), ["username", "edit_time"]
+    written = [("A", 0, 1), ("B", 0, 2), ("A", 0, None), ("B", 1, 4), ("A", 1, 5), ("C", 0, 6), ("A", 0, 7)]
+
+    def rows(batch_id):
+        user, second, n = written[batch_id]
+        return spark.createDataFrame([(user, BASE + dt.timedelta(seconds=second), n)], jobs.USER_SECOND_SCHEMA)
+
+    def table():
+        return sorted(map(str, jobs.read_latest(spark, log, keys, jobs.USER_SECOND_SCHEMA).collect()))
+
+    def held():
+        found = files.read_compacted(spark, log, jobs.USER_SECOND_SCHEMA).collect()
+        return sorted((r.batch_id, r.username, r.edit_count, r.snapshot) for r in found)
+
+    for batch_id in range(5):
+        files.write_batch(rows(batch_id), log, batch_id)
+    before = table()
+    files.compact_batches(spark, log, keys, jobs.USER_SECOND_SCHEMA, keep=5)
+    assert len(held()) == 5 and not any(r[3] for r in held())
+    # A snapshot without the mark of a finished write is what a stopped job leaves.
+    rows(0).withColumn("batch_id", F.lit(0).cast("bigint")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log}/_snapshots/upto=3-stopped")
+    assert len(held()) == 5
+    files.compact_batches(spark, log, keys, jobs.USER_SECOND_SCHEMA, keep=2)
+    compacted = [(1, "B", 2, True), (2, "A", None, True), (3, "B", 4, False), (4, "A", 5, False)]
+    assert table() == before and held() == compacted
+    files.compact_batches(spark, log, keys, jobs.USER_SECOND_SCHEMA, keep=2)
+    assert held() == compacted
+    for batch_id in (5, 6):
+        files.write_batch(rows(batch_id), log, batch_id)
+    after = table()
+    files.compact_batches(spark, log, keys, jobs.USER_SECOND_SCHEMA, keep=1)
+    assert table() == after
+    assert held() == [(1, "B", 2, True), (2, "A", None, True), (3, "B", 4, True), (4, "A", 5, True), (5, "C", 6, True), (6, "A", 7, False)]
