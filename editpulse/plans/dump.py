@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.operators import activity, articles, details, edits, review, sketches
-from editpulse.session import use_utc
+from editpulse.session import scratch_path, use_utc
 from editpulse.sources import tables
 
 
@@ -179,3 +179,15 @@ def reverted_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_block_evaders(spark: SparkSession, tables_dir: str, min_shared: int = 2, top: int = 10) -> DataFrame:
     """For every listed user, the unlisted accounts that edit the same articles."""
     return review.find_block_evaders(valid_edits(spark, tables_dir), tables.blocked_users(spark, tables_dir), min_shared, top)
+
+
+def stored_peaks(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Each user's largest number of edits in one historic second, ``username, peak_count``, stored for live jobs.
+
+    Repeated lines of a revision count once.
+    """
+    path = out or scratch_path(spark, "peaks")
+    once = valid_edits(spark, tables_dir).select("username", "edit_ts", "rev_id").distinct()
+    peaks = activity.user_edits_by_edit_time(once).groupBy("username").agg(F.max(activity.COUNT).alias("peak_count"))
+    peaks.write.parquet(path)
+    return spark.read.parquet(path)

@@ -17,12 +17,11 @@ or ``{"availableNow": True}`` (process what is there, then stop).
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from editpulse.operators import activity, edits
 from editpulse.sinks import files
@@ -41,47 +40,24 @@ COUNT = "edit_count"
 
 # ---- running jobs --------------------------------------------------------------------------------
 
-class LateRowCounter(StreamingQueryListener):
-    """Adds up, per query name, the rows each micro-batch dropped behind the watermark."""
-
-    def __init__(self) -> None:
-        self.dropped: dict[str, int] = {}
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        p = event.progress
-        n = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
-        self.dropped[p.name] = self.dropped.get(p.name, 0) + n
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        pass
-
-
 @dataclass
 class StreamJob:
-    """Started streaming queries of one job and the logs they write."""
+    """Started streaming queries of one job and the logs they write.
+
+    ``late`` counts the messages that came too late for the job's counts, from what it has stored.
+    """
 
     spark: SparkSession
     queries: list[StreamingQuery]
     outputs: dict[str, str]
-    late_rows: LateRowCounter | None = None
-    names: list[str] = field(default_factory=list)
+    late: Callable[[], int] | None = None
 
     def await_done(self, timeout: float | None = None) -> "StreamJob":
         """Wait for ``availableNow`` queries to finish, raising their error if one failed."""
-        try:
-            for q in self.queries:
-                q.awaitTermination(timeout)
-                if q.exception() is not None:
-                    raise q.exception()
-        finally:
-            if self.late_rows is not None and all(not q.isActive for q in self.queries):
-                self.spark.streams.removeListener(self.late_rows)
+        for q in self.queries:
+            q.awaitTermination(timeout)
+            if q.exception() is not None:
+                raise q.exception()
         return self
 
     def stop(self) -> None:
@@ -89,17 +65,10 @@ class StreamJob:
             q.stop()
 
     def dropped_as_late(self) -> int:
-        """Rows dropped behind the watermark by this job's queries so far.
-
-        The listener's running total can trail the last progress events, and a query's recent
-        progress keeps only its latest micro-batches; both undercount at worst, so the larger is
-        reported.
-        """
-        heard = 0 if self.late_rows is None else sum(self.late_rows.dropped.get(n, 0) for n in self.names)
-        recent = sum(
-            op.numRowsDroppedByWatermark for q in self.queries for p in q.recentProgress for op in p.stateOperators
-        )
-        return max(heard, recent)
+        """Messages received but not counted, over all runs of the job."""
+        if self.late is None:
+            raise RuntimeError("this job does not store how many messages it received")
+        return self.late()
 
 
 def _start(
@@ -145,10 +114,9 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | N
     return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values]).select(*keys, *values)
 
 
-def _listener(spark: SparkSession) -> LateRowCounter:
-    counter = LateRowCounter()
-    spark.streams.addListener(counter)
-    return counter
+def _total(spark: SparkSession, path: str, keys: list[str], schema: str) -> int:
+    """Sum of the current counts in a log."""
+    return read_latest(spark, path, keys, schema).agg(F.coalesce(F.sum(COUNT), F.lit(0))).first()[0]
 
 
 # ---- running counts ------------------------------------------------------------------------------
@@ -230,18 +198,30 @@ def run_counts(
     ``tables`` stores each batch's changed rows; by default the write log ``out/table``.
     """
     spark = counts.sparkSession
-    listener = _listener(spark)
     store = tables or log_tables(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store("table", batch, batch_id)
 
     q = _start(counts, name, f"{out}/_checkpoint", trigger, write)
-    return StreamJob(spark, [q], {"table": f"{out}/table"} if tables is None else {}, listener, [name])
+    return StreamJob(spark, [q], {"table": f"{out}/table"} if tables is None else {})
 
 
 # ---- burst flags and the four serving tables -----------------------------------------------------
 
+def running_counts_and_received(messages: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Cumulative edits per user and ingest second, and one row of NULL keys that counts all valid messages.
+
+    A row without a time is never late, so that row also has the messages that the others drop. The counts
+    are those of :func:`running_user_second_counts`: of whole seconds, one that ends within the delay
+    is one that begins within a second more.
+    """
+    key = F.struct("username", F.col("ingest_ts").alias("edit_time"))
+    all_messages = F.struct(F.lit(None).cast("string").alias("username"), F.lit(None).cast("timestamp").alias("edit_time"))
+    keyed = parsed(messages, None).select(F.explode(F.array(key, all_messages)).alias("key")).select("key.*")
+    return keyed.withWatermark("edit_time", f"{delay} 1 second").groupBy("username", "edit_time").agg(F.count(F.lit(1)).alias(COUNT))
+
+
 def run_burst_flags(
     messages: DataFrame,
     out: str,
@@ -255,24 +235,61 @@ def run_burst_flags(
 
     Each micro-batch stores the per-user, per-second counts it changed as ``user_seconds`` and
     those above the threshold as ``flags`` (by default write logs under ``out``). Counts only grow,
-    so a key once flagged stays flagged and its latest row holds its final count.
+    so a key once flagged stays flagged and its latest row holds its final count. The log ``received``
+    has the number of all valid messages; what is missing from the counts came too late.
     """
     spark = messages.sparkSession
-    listener = _listener(spark)
-    counts = running_user_second_counts(messages, delay)
     store = tables or log_tables(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            store("user_seconds", batch, batch_id)
-            store("flags", activity.flag_bursts(batch, threshold), batch_id)
+            counts = batch.filter(F.col("edit_time").isNotNull())
+            store("user_seconds", counts, batch_id)
+            store("flags", activity.flag_bursts(counts, threshold), batch_id)
+            files.write_batch(batch.filter(F.col("edit_time").isNull()).select(COUNT), f"{out}/received", batch_id)
         finally:
             batch.unpersist()
 
-    q = _start(counts, name, f"{out}/_checkpoint", trigger, write)
+    def late() -> int:
+        counted = _total(spark, f"{out}/user_seconds", ["username", "edit_time"], USER_SECOND_SCHEMA)
+        return _total(spark, f"{out}/received", [], f"{COUNT} bigint") - counted
+
+    q = _start(running_counts_and_received(messages, delay), name, f"{out}/_checkpoint", trigger, write)
     outputs = {t: f"{out}/{t}" for t in ("user_seconds", "flags")} if tables is None else {}
-    return StreamJob(spark, [q], outputs, listener, [name])
+    return StreamJob(spark, [q], outputs, late if tables is None else None)
+
+
+def running_distinct_revisions(messages: DataFrame) -> DataFrame:
+    """Distinct revisions per user and ingest second over the whole stream, so that retries count once.
+
+    The state keeps the revision ids of each user second, however late more may come.
+    """
+    second = parsed(messages, None).groupBy("username", F.col("ingest_ts").alias("edit_time"))
+    return second.agg(F.size(F.collect_set("rev_id")).cast("bigint").alias(COUNT))
+
+
+def run_unusual_users(
+    messages: DataFrame,
+    peaks: DataFrame,
+    out: str,
+    threshold: int = 100,
+    trigger: dict = DEFAULT_TRIGGER,
+    name: str = "unusual_users",
+) -> StreamJob:
+    """Alert on user seconds with more edits than the user ever made in a second before.
+
+    ``peaks`` has the history, ``username, peak_count``; users without one are measured by ``threshold``. The log
+    ``out/alerts`` has the alerts as counts change, each with the peak it passed.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = batch.join(peaks, "username", "left").select("username", "edit_time", COUNT, "peak_count")
+        unusual = known.filter(F.col(COUNT) > F.coalesce("peak_count", F.lit(threshold)))
+        files.write_batch(unusual, f"{out}/alerts", batch_id)
+
+    q = _start(running_distinct_revisions(messages), name, f"{out}/_checkpoint", trigger, write)
+    return StreamJob(messages.sparkSession, [q], {"alerts": f"{out}/alerts"})
 
 
 def running_user_and_second_counts(messages: DataFrame, delay: str | None = DEFAULT_DELAY) -> DataFrame:
@@ -316,7 +333,6 @@ def run_count_fanout(
     :func:`editpulse.sinks.jdbc.upsert_tables`. Checkpoints stay under ``out``.
     """
     spark = messages.sparkSession
-    listener = _listener(spark)
     store = tables or log_tables(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -339,13 +355,12 @@ def run_count_fanout(
     q_counts = _start(counts, f"{name}_counts", f"{out}/_checkpoint", trigger, write)
     users = running_user_totals(messages)
     q_users = _start(users, f"{name}_users", f"{out}/_checkpoint_users", trigger, write_users)
-    return StreamJob(
-        spark,
-        [q_counts, q_users],
-        {t: f"{out}/{t}" for t in ("user_seconds", "flags", "totals", "users")} if tables is None else {},
-        listener,
-        [f"{name}_counts", f"{name}_users"],
-    )
+
+    def late() -> int:
+        return _total(spark, f"{out}/users", ["username"], USER_SCHEMA) - _total(spark, f"{out}/totals", ["edit_time"], TOTALS_SCHEMA)
+
+    outputs = {t: f"{out}/{t}" for t in ("user_seconds", "flags", "totals", "users")} if tables is None else {}
+    return StreamJob(spark, [q_counts, q_users], outputs, late if tables is None else None)
 
 
 def run_batch_counts(messages: DataFrame, out: str, trigger: dict = DEFAULT_TRIGGER, name: str = "batch_counts") -> StreamJob:
@@ -367,7 +382,7 @@ def run_batch_counts(messages: DataFrame, out: str, trigger: dict = DEFAULT_TRIG
 
     q = _start(messages, name, f"{out}/_checkpoint", trigger, write, mode="append")
     tables = {t: f"{out}/{t}" for t in ("totals", "user_seconds", "users")}
-    return StreamJob(messages.sparkSession, [q], tables, None, [name])
+    return StreamJob(messages.sparkSession, [q], tables)
 
 
 # ---- rejects, retries, late rows and preview -----------------------------------------------------
@@ -385,160 +400,79 @@ def run_quarantine(messages: DataFrame, out: str, trigger: dict = DEFAULT_TRIGGE
         .trigger(**trigger)
         .start(f"{out}/table")
     )
-    return StreamJob(messages.sparkSession, [q], {"table": f"{out}/table"}, None, [name])
+    return StreamJob(messages.sparkSession, [q], {"table": f"{out}/table"})
 
 
 DEDUP_SCHEMA = (
-    "partition int, offset bigint, revision string, article_id bigint, rev_id bigint, "
+    "value binary, partition int, offset bigint, revision string, article_id bigint, rev_id bigint, "
     "article_title string, edit_ts timestamp, username string, user_id bigint, ingest_ts timestamp"
 )
-LATE_SCHEMA = DEDUP_SCHEMA + ", behind_seconds bigint"
 REJECT_SCHEMA = "partition int, offset bigint, value binary, reason string"
 KAFKA_ORDER = ("timestamp", "partition", "offset")
 
 
-NEWEST_SCHEMA = "newest timestamp, first_live bigint"
-
-
-def _batches_glob(path: str, ids) -> str:
-    """A path pattern naming exactly the given batch folders of a write log."""
-    return f"{path}/batch_id={{{','.join(str(i) for i in ids)}}}"
-
-
-def _previous_marks(spark: SparkSession, newest_path: str, batch_id: int):
-    """``(newest, first_live)`` stored by the previous micro-batch, or ``(None, 0)`` before the first.
-
-    ``newest`` is the running newest ingest time of all earlier batches; ``first_live`` the first
-    batch that may still hold messages inside the watermark horizon. Only the previous batch's
-    folder is read, however long the stream has run.
-    """
-    if batch_id == 0:
-        return None, 0
-    row = spark.read.schema(NEWEST_SCHEMA).parquet(f"{newest_path}/batch_id={batch_id - 1}").first()
-    return (None, 0) if row is None else (row.newest, row.first_live)
-
-
-def _newest_before(spark: SparkSession, newest_path: str, batch_id: int):
-    """Newest ingest time of all micro-batches before ``batch_id`` (None before the first)."""
-    return _previous_marks(spark, newest_path, batch_id)[0]
-
+def running_first_copies(messages: DataFrame, delay: str = DEFAULT_DELAY, order: tuple[str, ...] = KAFKA_ORDER) -> DataFrame:
+    """Each sent message once, as its first copy in ``order``, with its bytes in ``value``.
 
-def _first_live(spark: SparkSession, newest_path: str, start: int, batch_id: int, horizon) -> int:
-    """First batch in ``[start, batch_id)`` whose running newest time reaches ``horizon``.
-
-    Running newest times never decrease, so earlier batches hold only messages older than the
-    horizon. The batches read are those since the previous answer: a handful for a delay of a few
-    micro-batches.
+    Copies have the same bytes and so the same ingest time. The state of a message is dropped after ``delay``,
+    as are copies that come later still.
     """
-    if horizon is None or start >= batch_id:
-        return start
-    marks = (
-        spark.read.option("basePath", newest_path)
-        .schema(NEWEST_SCHEMA + ", batch_id bigint")
-        .parquet(_batches_glob(newest_path, range(start, batch_id)))
-    )
-    first = marks.filter(F.col("newest") >= F.lit(horizon).cast("timestamp")).agg(F.min("batch_id")).first()[0]
-    return batch_id if first is None else int(first)
-
-
-def _write_marks(stamped: DataFrame, newest_path: str, batch_id: int, before, first_live: int) -> None:
-    """Store the running newest ingest time after this batch, and the first live batch."""
-    mine = F.max("ingest_ts")
-    running = mine if before is None else F.greatest(mine, F.lit(before).cast("timestamp"))
-    marks = stamped.agg(running.alias("newest")).withColumn("first_live", F.lit(first_live).cast("bigint"))
-    files.write_batch(marks, newest_path, batch_id)
+    extra = tuple(c for c in order if c not in edits.STAMPED_EDIT_COLUMNS)
+    stamped = edits.parse_stream_messages(messages, keep=("value", *extra)).withWatermark("ingest_ts", delay)
+    first = F.min_by(F.struct(*edits.STAMPED_EDIT_COLUMNS), F.struct(*order)).alias("first")
+    return stamped.groupBy("value", _second()).agg(first).select("value", "first.*")
 
 
 def run_drop_retries(
     messages: DataFrame,
     out: str,
-    delay_seconds: int = 10,
+    delay: str = DEFAULT_DELAY,
     order: tuple[str, ...] = KAFKA_ORDER,
     trigger: dict = DEFAULT_TRIGGER,
     name: str = "drop_retries",
 ) -> StreamJob:
-    """Write the stream without producer retries to the log ``out/table``: one row per sent message.
-
-    Copies are messages with identical bytes, so they share their ingest time. Each micro-batch
-    keeps the first copy of every text in arrival order (``order``; broker time, partition, offset
-    for Kafka) with a ``min_by`` aggregation, then drops texts already written by an earlier batch
-    with an anti join against the log. A copy older than the watermark horizon is late and is
-    dropped, as the running counts drop it, so only the log's batches that can hold messages inside
-    the horizon are read, by name. A replayed batch sees only earlier batches, so it writes the
-    same rows again.
+    """Keep the stream without producer retries as the log ``out/table``; see :func:`read_deduplicated`.
+
+    ``order`` is the order of arrival: broker time, partition and offset for Kafka. A retry in a later
+    micro-batch writes the first copy again, which changes nothing.
     """
-    spark = messages.sparkSession
-    table, newest_path = f"{out}/table", f"{out}/newest"
-    extra = tuple(c for c in order if c not in edits.STAMPED_EDIT_COLUMNS)
-    cols = list(edits.STAMPED_EDIT_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stamped = edits.parse_stream_messages(batch, keep=("value", *extra)).persist()
-        try:
-            _write_firsts(stamped, batch_id)
-        finally:
-            stamped.unpersist()
-
-    def _write_firsts(stamped: DataFrame, batch_id: int) -> None:
-        newest, live_from = _previous_marks(spark, newest_path, batch_id)
-        current = stamped
-        if newest is not None:
-            horizon_ts = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-            horizon = spark.range(1).select(horizon_ts.alias("h")).first()[0]
-            live_from = _first_live(spark, newest_path, live_from, batch_id, horizon)
-            current = stamped.filter(F.col("ingest_ts") >= horizon_ts)
-        firsts = current.groupBy("value").agg(
-            F.min_by(F.struct(*cols), F.struct(*order)).alias("r")
-        ).select("value", *[F.col(f"r.{c}").alias(c) for c in cols])
-        if newest is not None and live_from < batch_id:
-            try:
-                seen = (
-                    spark.read.schema(f"value binary, {DEDUP_SCHEMA}")
-                    .parquet(_batches_glob(table, range(live_from, batch_id)))
-                    .filter(F.col("ingest_ts") >= horizon_ts)
-                    .select("value")
-                )
-                firsts = firsts.join(seen, "value", "left_anti")
-            except AnalysisException:
-                pass
-        files.write_batch(firsts, table, batch_id)
-        _write_marks(stamped, newest_path, batch_id, newest, live_from)
+        files.write_batch(batch, f"{out}/table", batch_id)
 
-    q = _start(messages, name, f"{out}/_checkpoint", trigger, write, mode="append")
-    return StreamJob(spark, [q], {"table": table, "newest": newest_path}, None, [name])
+    q = _start(running_first_copies(messages, delay, order), name, f"{out}/_checkpoint", trigger, write)
+    return StreamJob(messages.sparkSession, [q], {"table": f"{out}/table"})
 
 
 def read_deduplicated(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of a de-duplicated log in the stamped-edit layout."""
-    return files.read_batches(spark, path, f"value binary, {DEDUP_SCHEMA}").select(*edits.STAMPED_EDIT_COLUMNS)
+    """The sent messages in a log of :func:`run_drop_retries`, each once, in the stamped-edit layout."""
+    return read_latest(spark, path, ["value"], DEDUP_SCHEMA).select(*edits.STAMPED_EDIT_COLUMNS)
 
 
 def run_late_rows(
-    messages: DataFrame, out: str, delay_seconds: int = 10, trigger: dict = DEFAULT_TRIGGER, name: str = "late_rows"
+    messages: DataFrame, out: str, delay: str = DEFAULT_DELAY, trigger: dict = DEFAULT_TRIGGER, name: str = "late_rows"
 ) -> StreamJob:
-    """Record the valid messages that the running counts drop as late, with how late they were.
+    """Keep what :func:`read_late_rows` needs: edits received per micro-batch, and the running counts."""
 
-    A micro-batch's watermark is the newest ingest time of all earlier batches minus the delay,
-    which is the rule Spark applies to the running counts. Each batch writes its newest ingest time
-    to ``out/newest`` and its rows behind the watermark to ``out/late``; a replayed batch reads only
-    earlier batches, so it writes the same rows again.
-    """
-    spark = messages.sparkSession
-    newest_path, late_path = f"{out}/newest", f"{out}/late"
+    def write_received(batch: DataFrame, batch_id: int) -> None:
+        files.write_batch(activity.user_edits_per_second(edits.parse_stream_messages(batch)), f"{out}/received", batch_id)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        stamped = edits.parse_stream_messages(batch)
-        horizon = _newest_before(spark, newest_path, batch_id)
-        _write_marks(stamped, newest_path, batch_id, horizon, 0)
-        if horizon is not None:
-            mark = F.lit(horizon).cast("timestamp") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-            late = stamped.filter(F.col("ingest_ts") < mark).withColumn(
-                "behind_seconds", F.unix_seconds(F.lit(horizon).cast("timestamp")) - F.unix_seconds("ingest_ts")
-            )
-            files.write_batch(late, late_path, batch_id)
+    def write_counted(batch: DataFrame, batch_id: int) -> None:
+        files.write_batch(batch, f"{out}/counted", batch_id)
 
-    q = _start(messages, name, f"{out}/_checkpoint", trigger, write, mode="append")
-    return StreamJob(spark, [q], {"late": late_path, "newest": newest_path}, None, [name])
+    received = _start(messages, f"{name}_received", f"{out}/_checkpoint_received", trigger, write_received, mode="append")
+    counts = running_user_second_counts(messages, delay)
+    counted = _start(counts, f"{name}_counted", f"{out}/_checkpoint", trigger, write_counted)
+    return StreamJob(messages.sparkSession, [received, counted], {t: f"{out}/{t}" for t in ("received", "counted")})
+
+
+def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
+    """User seconds of which the running counts miss messages: ``username, edit_time, received, counted, late``."""
+    keys = ["username", "edit_time"]
+    received = files.read_batches(spark, f"{out}/received", USER_SECOND_SCHEMA).groupBy(*keys).agg(F.sum(COUNT).alias("received"))
+    counted = read_latest(spark, f"{out}/counted", keys, USER_SECOND_SCHEMA).withColumnRenamed(COUNT, "counted")
+    both = received.join(counted, keys, "left").withColumn("counted", F.coalesce("counted", F.lit(0)))
+    return both.withColumn("late", F.col("received") - F.col("counted")).filter(F.col("late") > 0)
 
 
 def run_preview(messages: DataFrame, out: str, n: int = 10, trigger: dict = DEFAULT_TRIGGER, name: str = "preview") -> StreamJob:
@@ -565,7 +499,7 @@ def run_preview(messages: DataFrame, out: str, n: int = 10, trigger: dict = DEFA
         files.write_batch(rows, f"{out}/table", batch_id)
 
     q = _start(messages, name, f"{out}/_checkpoint", trigger, write, mode="append")
-    return StreamJob(messages.sparkSession, [q], {"table": f"{out}/table"}, None, [name])
+    return StreamJob(messages.sparkSession, [q], {"table": f"{out}/table"})
 
 
 def run_daily_counts_to_table(
@@ -590,4 +524,4 @@ def run_daily_counts_to_table(
         replace_table(batch)
 
     q = _start(running_daily_user_counts(messages, delay), name, f"{out}/_checkpoint", trigger, write, mode="complete")
-    return StreamJob(spark, [q], {}, None, [name])
+    return StreamJob(spark, [q], {})

@@ -91,6 +91,49 @@ def test_running_counts_cross_batches_and_drop_late(spark):
     assert job.dropped_as_late() == 1
 
 
+@pytest.mark.parametrize("run", [jobs.run_burst_flags, jobs.run_count_fanout])
+def test_every_late_message_is_reported_across_restarts(spark, run, tmp_path):
+    staging, out = Staging(), str(tmp_path)
+    staging.add([message("A", 1, 1), message("B", 60, 2)])
+    # Spark drops messages behind the watermark from the second micro-batch after it moved.
+    staging.add([message("B", 60, 9)])
+    # Exactly the delay behind is not late, one second more is.
+    staging.add([message("A", 1, 3), message("A", 1, 4), message("A", 1, 5), message("C", 50, 6), b"no edit"])
+    assert run(stream_of(spark, staging), out, trigger=ONCE).await_done().dropped_as_late() == 3
+    staging.add([message("C", 49, 7), message("B", 61, 8)])
+    job = run(stream_of(spark, staging), out, trigger=ONCE).await_done()
+    assert job.dropped_as_late() == 4
+    table = jobs.read_latest(spark, job.outputs["user_seconds"], ["username", "edit_time"], jobs.USER_SECOND_SCHEMA)
+    assert counts_by_key(table) == {("A", 1): 1, ("B", 60): 2, ("C", 50): 1, ("B", 61): 1}
+
+
+def test_unusual_users_pass_their_own_peak(spark, tmp_path):
+    staging, out = Staging(), str(tmp_path)
+    peaks = spark.createDataFrame([("A", 2), ("B", 1)], "username string, peak_count long")
+    staging.add([message("A", 1, 1), message("A", 1, 1), message("A", 1, 2), message("B", 90, 3), message("c", 90, 4)])
+    jobs.run_unusual_users(stream_of(spark, staging), peaks, out, threshold=1, trigger=ONCE).await_done()
+    # Made-up retries and late messages.
+    staging.add([message("A", 1, 2), message("A", 1, 5), message("B", 90, 3), message("c", 90, 6)])
+    job = jobs.run_unusual_users(stream_of(spark, staging), peaks, out, threshold=1, trigger=ONCE).await_done()
+    schema = f"{jobs.USER_SECOND_SCHEMA}, peak_count bigint"
+    alerts = jobs.read_latest(spark, job.outputs["alerts"], ["username", "edit_time"], schema).collect()
+    assert sorted((r.username, r.edit_count, r.peak_count) for r in alerts) == [("A", 3, 2), ("c", 2, None)]
+
+
+def test_preview_keeps_rows_of_each_step(spark, tmp_path):
+    staging = Staging()
+    staging.add([message("A", 1, 1), message("A", 1, 2), b"no edit"])
+    staging.add([message("B", 2, 3)])
+    job = jobs.run_preview(stream_of(spark, staging), str(tmp_path), n=2, trigger=ONCE).await_done()
+    got = [(r.batch_id, r.step, r.text) for r in spark.read.parquet(job.outputs["table"]).collect()]
+    assert sum(step == "message" for _, step, _ in got) == 3
+    assert sorted(r for r in got if r[1] != "message") == [
+        (0, "edit", "A 2024-03-01 00:00:01 1"), (0, "edit", "A 2024-03-01 00:00:01 2"),
+        (0, "user_second_count", "A 2024-03-01 00:00:01 2"),
+        (1, "edit", "B 2024-03-01 00:00:02 3"), (1, "user_second_count", "B 2024-03-01 00:00:02 1"),
+    ]
+
+
 def test_per_batch_counts_keep_only_the_last_partial_count(spark):
     staging = Staging()
     for b in FOUR_BATCHES:
@@ -175,9 +218,9 @@ def test_late_rows_are_reported(spark):
     for b in FOUR_BATCHES:
         staging.add(b)
     out = tempfile.mkdtemp(prefix="stream-out-")
-    job = jobs.run_late_rows(stream_of(spark, staging), out, trigger=ONCE).await_done()
-    late = files.read_batches(spark, job.outputs["late"], jobs.LATE_SCHEMA).collect()
-    assert [(r.username, r.rev_id, r.behind_seconds) for r in late] == [("A", 6, 60)]
+    jobs.run_late_rows(stream_of(spark, staging), out, trigger=ONCE).await_done()
+    late = jobs.read_late_rows(spark, out).collect()
+    assert [(r.username, r.edit_time, r.received, r.counted, r.late) for r in late] == [("A", BASE + dt.timedelta(seconds=1), 4, 3, 1)]
 
 
 def test_quarantine_writes_each_reject_once_across_restarts(spark):
@@ -209,7 +252,7 @@ def test_daily_counts_replace_target_each_batch(spark, delay):
     assert len(snapshots) >= len(FOUR_BATCHES)
 
 
-def test_dedup_over_many_batches_reads_only_live_batches(spark):
+def test_dedup_over_many_batches(spark):
     # Made-up stream: batch k carries ingest seconds 5k..5k+4 and a retry of the previous batch's
     # last message, which is still inside the 10 s horizon and must be recognised as seen.
     staging = Staging()
@@ -229,10 +272,6 @@ def test_dedup_over_many_batches_reads_only_live_batches(spark):
             seen.add(v)
             want.append(offset)
     assert got == want
-    # Before batch 7 the newest ingest second is 34, so the horizon is 24: batch 4 (newest 24) is
-    # the first batch that can still hold live messages, and only batches 4 to 6 are read.
-    marks = spark.read.parquet(job.outputs["newest"]).orderBy("batch_id").collect()
-    assert marks[-1].first_live == 4
 
 
 def test_fanout_upserts_into_keyed_tables(spark):
@@ -291,8 +330,8 @@ def test_without_late_messages_stream_equals_batch(spark):
             batch.append(message(rnd.choice(["A", "B", "C", "Zoë"]), second, rev))
         staging.add(batch)
     out = tempfile.mkdtemp(prefix="stream-out-")
-    job = jobs.run_counts(jobs.running_user_second_counts(stream_of(spark, staging)), "no_late", out, ONCE).await_done()
-    streamed = jobs.read_latest(spark, job.outputs["table"], ["username", "edit_time"], jobs.USER_SECOND_SCHEMA)
+    job = jobs.run_burst_flags(stream_of(spark, staging), out, trigger=ONCE).await_done()
+    streamed = jobs.read_latest(spark, job.outputs["user_seconds"], ["username", "edit_time"], jobs.USER_SECOND_SCHEMA)
     batch = activity.user_edits_per_second(edits.parse_stream_messages(spark.read.parquet(staging.dir)))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert job.dropped_as_late() == 0
