@@ -350,3 +350,27 @@ SELECT threshold,
           AND username IN (SELECT username FROM blocked_users)) AS flagged_users_blocked
 FROM t
 """
+
+BLOCK_EVADERS_SQL = VALID_EDITS_CTE + """
+, edited AS (SELECT DISTINCT username, article_id FROM edits),
+articles AS (SELECT username, count(*) AS n FROM edited GROUP BY ALL),
+pairs AS (
+  SELECT a.username, b.username AS suspect, count(*) AS shared_articles
+  FROM edited a JOIN edited b USING (article_id)
+  WHERE a.username IN (SELECT username FROM blocked_users WHERE username IS NOT NULL)
+    AND b.username NOT IN (SELECT username FROM blocked_users WHERE username IS NOT NULL)
+  GROUP BY ALL HAVING count(*) >= 2
+), scored AS (
+  SELECT p.*, shared_articles / CAST(a.n + b.n - shared_articles AS DOUBLE) AS similarity
+  FROM pairs p JOIN articles a ON a.username = p.username JOIN articles b ON b.username = p.suspect)
+SELECT username, suspect, CAST(row_number() OVER (PARTITION BY username ORDER BY similarity DESC, suspect) AS INTEGER) AS position,
+       shared_articles, similarity
+FROM scored QUALIFY position <= 10
+"""
+
+COMPACTED_STORE_SQL = """
+WITH writes AS (SELECT DISTINCT * FROM user_second_writes),
+aged AS (SELECT *, dense_rank() OVER (ORDER BY batch_id DESC) > 100 AS snapshot FROM writes)
+SELECT username, edit_time, edit_count, batch_id, snapshot FROM aged
+QUALIFY NOT snapshot OR row_number() OVER (PARTITION BY username, edit_time, snapshot ORDER BY batch_id DESC) = 1
+"""
