@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from editpulse.llm.arrays import mix, pieces, sums
 from editpulse.llm.letters import SCRIPTS, Words, letter_words, script_table
-from editpulse.llm.tables import documents, read_documents
+from editpulse.llm.tables import documents, read_documents, stored
 
 TRAINING_TEXTS = 2000
 SWITCH_PENALTY = 30.0
@@ -43,7 +43,8 @@ def train(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Lang
     ``labelled`` has doc_id, text and lang; rows without text or lang are left out.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    share = labelled.groupBy("lang").agg((F.lit(texts_per_language) / F.count("*")).alias("share"))
+    # Stored, Spark sees that it has a row a language, and leaves the texts where they are.
+    share = stored(labelled.groupBy("lang").agg((F.lit(texts_per_language) / F.count("*")).alias("share")), "shares")
     chosen = labelled.join(share, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
     counts = chosen.select("text", "lang").mapInArrow(_count_trigrams, "lang string, bucket int, n long")
     counts = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()  # at most one row a bucket and language
@@ -139,7 +140,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, columns: tuple[str, .
 
     lang_pred is the language of most letters and score its share of them; spans are (start, end,
     lang) in code points. Texts that are null or have no letter are ``und`` with score 0, and so is
-    everything if the model knows no language.
+    everything if the model knows no language. Of languages with equally many letters, the first by name counts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -29,7 +29,7 @@ RANGE_SHINGLES = 3_000_000
 # The order is fitted on about so many texts; a shingle in FREQUENT_IN of them counts as frequent.
 ORDER_SAMPLE_TEXTS = 4_000
 FREQUENT_IN = 8
-FRAGMENT_BITS = 3
+FRAGMENT_BITS = 2
 # So many pairs for each row of the index are compared at once; with more, leaders come first.
 PAIRS_PER_ROW = 4
 # Further leaders go on while a round leaves at most this share of the pairs.
@@ -120,15 +120,13 @@ def _with_enough_shared(docs: DataFrame, classes: DataFrame, min_percent: int) -
     cuts = docs.select("text").mapInArrow(cut, "part long, keys binary, counts binary, shingles binary")
     # Frequent shingles are known to be shared: they skip the search of the ranges.
     dealt = cuts.repartition(F.when(F.col("part") < 0, F.xxhash64("keys")).otherwise(F.col("part"))).sortWithinPartitions("part")
-    found = dealt.mapInArrow(partial(_shared_in_ranges, frequent), "set_key long, texts array<int>, shingles array<long>")
-    # Frequent shingles arrive once from each batch with a copy of the text, as equal rows: a set drops them.
-    rows = F.collect_set(F.struct("texts", "shingles")).alias("rows")
-    gathered = found.groupBy("set_key").agg(rows).select(
-        "set_key", F.flatten("rows.texts").alias("texts"), F.flatten("rows.shingles").alias("shingle")
-    )
-    enough = F.expr(f"100 * size(shingle) >= {min_percent} * n")
-    shared = F.array_sort(F.arrays_zip("texts", "shingle")).alias("shared")
-    return stored(gathered.join(classes, "set_key").where(enough).select("node", "n", shared), "members")
+    # Texts are dealt into as many groups as there are ranges. A range sends each group one row with all that it
+    # found for its texts, so rows don't multiply with the ranges.
+    found = dealt.mapInArrow(partial(_shared_in_ranges, frequent, ranges), "part long, keys binary, counts binary, shingles binary")
+    grouped = found.repartition("part").sortWithinPartitions("part")
+    gathered = grouped.mapInArrow(_by_text, "set_key long, shared array<struct<texts:int,shingle:long>>")
+    enough = F.expr(f"100 * size(shared) >= {min_percent} * n")
+    return stored(gathered.join(classes, "set_key").where(enough).select("node", "n", "shared"), "members")
 
 
 def _cut_in_ranges(sets: list[np.ndarray], ranges: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -157,49 +155,66 @@ def _cut_in_ranges(sets: list[np.ndarray], ranges: int, frequent: np.ndarray) ->
     yield pa.RecordBatch.from_arrays(columns, ["part", "keys", "counts", "shingles"])
 
 
-def _shared_in_ranges(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows sorted by range: the shingles that several texts have, by text, with the number of texts."""
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[np.ndarray, ...]]]]:
+    """Rows of three binary columns, sorted by part: each part with its rows as arrays of long, int and long.
 
-    def rows():
-        for batch in batches:
-            for i in range(batch.num_rows):
-                part, keys, counts, shingles = (c[i].as_py() for c in batch.columns)
-                owners = np.repeat(np.frombuffer(keys, np.int64), np.frombuffer(counts, np.int32))
-                yield part, owners, np.frombuffer(shingles, np.int64)
-
-    def by_text(owners, shingles, texts):
-        order = np.argsort(owners, kind="stable")
-        owners, shingles, texts = owners[order], shingles[order], texts[order]
-        first = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]])) if len(owners) else np.zeros(0, int)
-        ends = pa.array(np.append(first, len(owners)).astype(np.int32))
-        columns = [pa.array(owners[first]), pa.ListArray.from_arrays(ends, pa.array(texts)), pa.ListArray.from_arrays(ends, pa.array(shingles))]
-        return pa.RecordBatch.from_arrays(columns, ["set_key", "texts", "shingles"])
-
-    def search(held):
-        owners, shingles = (np.concatenate(x) for x in zip(*held))
+    Rows of a negative part come one by one.
+    """
+    current, held = None, []
+    for batch in batches:
+        for i in range(batch.num_rows):
+            part, *columns = (c[i].as_py() for c in batch.columns)
+            if held and (part != current or part < 0):
+                yield current, held
+                held = []
+            current = part
+            held.append(tuple(np.frombuffer(c, t) for c, t in zip(columns, (np.int64, np.int32, np.int64))))
+    if held:
+        yield current, held
+
+
+def _shared_in_ranges(frequent: Broadcast, groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows sorted by range: the shingles that several texts have, with the text and the number of texts, by group of texts."""
+
+    def packed(owners, shingles, texts):
+        part = ((owners.view(np.uint64) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        part, owners, shingles, texts = (x[order] for x in (part, owners, shingles, texts))
+        edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])) if len(part) else np.zeros(1, int)
+        rows = [(int(part[i]), owners[i:j].tobytes(), texts[i:j].tobytes(), shingles[i:j].tobytes()) for i, j in zip(edges[:-1], edges[1:])]
+        columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.binary(), pa.binary(), pa.binary()))]
+        return pa.RecordBatch.from_arrays(columns, ["part", "keys", "counts", "shingles"])
+
+    for part, held in _groups(batches):
+        owners = np.concatenate([np.repeat(keys, counts) for keys, counts, _ in held])
+        shingles = np.concatenate([s for *_, s in held])
         order = np.lexsort((owners, shingles))
         owners, shingles = owners[order], shingles[order]
         new = np.concatenate([[True], shingles[1:] != shingles[:-1]])
         once = new | np.concatenate([[True], owners[1:] != owners[:-1]])
         owners, shingles, new = owners[once], shingles[once], new[once]
-        first = np.flatnonzero(new)
-        size = np.diff(np.append(first, len(shingles))).astype(np.int32)
-        texts = np.repeat(size, size)
-        return by_text(*(x[texts > 1] for x in (owners, shingles, texts)))
-
-    current, held = None, []
-    for part, owners, shingles in rows():
         if part < 0:
             known, texts = frequent.value
-            yield by_text(owners, shingles, _FREQUENT + texts[np.searchsorted(known, shingles.view(np.uint64))])
+            yield packed(owners, shingles, _FREQUENT + texts[np.searchsorted(known, shingles.view(np.uint64))])
             continue
-        if part != current and held:
-            yield search(held)
-            held = []
-        current = part
-        held.append((owners, shingles))
-    if held:
-        yield search(held)
+        size = np.diff(np.append(np.flatnonzero(new), len(shingles))).astype(np.int32)
+        texts = np.repeat(size, size)
+        yield packed(*(x[texts > 1] for x in (owners, shingles, texts)))
+
+
+def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows sorted by group of texts: each text with its shared shingles in the global order, rarest first."""
+    for _, held in _groups(batches):
+        owners, texts, shingles = (np.concatenate(x) for x in zip(*held))
+        order = np.lexsort((shingles, texts, owners))
+        owners, texts, shingles = owners[order], texts[order], shingles[order]
+        # Frequent shingles arrive from each batch with a copy of the text.
+        once = np.concatenate([[True], (owners[1:] != owners[:-1]) | (shingles[1:] != shingles[:-1])])
+        owners, texts, shingles = owners[once], texts[once], shingles[once]
+        first = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]]))
+        shared = pa.StructArray.from_arrays([pa.array(texts), pa.array(shingles)], ["texts", "shingle"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(owners)).astype(np.int32)), shared)
+        yield pa.RecordBatch.from_arrays([pa.array(owners[first]), lists], ["set_key", "shared"])
 
 
 def _links(members: DataFrame, min_percent: int) -> DataFrame:
@@ -222,7 +237,8 @@ def _links(members: DataFrame, min_percent: int) -> DataFrame:
     index = stored(_one_shingle_for_equal_texts(index), "index")
 
     cut = f"transform(sequence(0, {2**FRAGMENT_BITS - 1}), f -> filter(shingle, x -> shiftrightunsigned(x, {64 - FRAGMENT_BITS}) = f))"
-    fragments = stored(members.select("node", "n", "shared.shingle").select("node", "n", F.expr(cut).alias("parts")), "fragments")
+    fragments = members.select("node", "n", "shared.shingle").select("node", "n", F.posexplode(F.expr(cut)).alias("fragment", "part"))
+    fragments = stored(fragments.where("size(part) > 0"), "fragments")
 
     def linked(x: DataFrame, y: DataFrame, pair: str) -> DataFrame:
         enough = f"{100 + min_percent} * least(x.left, y.left) >= {min_percent} * (x.n + y.n)"
@@ -272,12 +288,12 @@ def _place_in_components(index: DataFrame, roots: DataFrame) -> tuple[DataFrame,
 
 
 def _compare(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """(a, b, n_a, n_b, overlap): the overlap is counted in each fragment of the order, then summed for the pair."""
-    a = fragments.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"))
-    b = fragments.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"))
-    partial_overlaps = F.zip_with("parts_a", "parts_b", lambda x, y: F.size(F.array_intersect(x, y)))
-    overlap = F.aggregate(partial_overlaps, F.lit(0), lambda total, part: total + part)
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", overlap.alias("overlap"))
+    """(a, b, n_a, n_b, overlap): the overlap is counted for each pair and fragment of the order, then summed for the pair."""
+    a = fragments.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("part").alias("part_a"))
+    b = fragments.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("part").alias("part_b"))
+    partial_overlap = F.size(F.array_intersect("part_a", "part_b")).alias("overlap")
+    counted = pairs.join(a, "a").join(b, ["b", "fragment"]).select("a", "b", "n_a", "n_b", partial_overlap)
+    return counted.groupBy("a", "b", "n_a", "n_b").agg(F.sum("overlap").alias("overlap"))
 
 
 def _count_links(members: DataFrame, roots: DataFrame, min_percent: int) -> DataFrame:

@@ -33,6 +33,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 KEPT_WORDS = 600_000
 # Longer words go through the search one by one.
 LONGEST_IN_ARRAYS = 32
+# Ways that the search notes before it drops all but the best.
+KEPT_WAYS = 10_000
 
 _WORD = re.compile(r"\n| *[^ \n]+| +")
 _SPACE = "▁"
@@ -125,43 +127,43 @@ def _slots(hashes: np.ndarray, normal: list[int]) -> np.ndarray:
 def segment(word: str, vocabulary: Vocabulary, n_best: int = N_BEST) -> Segmentations:
     """The ``n_best`` segmentations of a word with the highest total score, fewer if there are no more.
 
-    Equal scores are in the order of their ids from the end. Characters that are no piece become bytes.
+    Of equal scores, one whose last pieces are shorter comes first. Characters that are no piece become bytes.
     """
     known, n = vocabulary.pieces, len(word)
-    best = [0.0] + [-1e300] * n
-    arriving: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
-    for start in range(n):
-        base = best[start]
-        for end in range(start + 1, min(n, start + vocabulary.longest) + 1):
+    best = [0.0] * (n + 1)
+    # The last pieces of each beginning, by what they lose against the best; further ones are in no result.
+    ways: list[list[tuple[float, int, tuple[int, ...]]]] = [[]]
+    for end in range(1, n + 1):
+        arriving = []
+        for start in range(end - 1, max(-1, end - 1 - vocabulary.longest), -1):
             found = known.get(word[start:end])
-            if found is None:
-                if end > start + 1:
-                    continue
+            if found is not None:
+                arriving.append((best[start] + found[1], start, (found[0],)))
+            elif start == end - 1:
                 raw = word[start:end].encode("utf-8", "surrogatepass")
-                ids, score = tuple(vocabulary.byte_ids[b] for b in raw), vocabulary.byte_score * len(raw)
-            else:
-                ids, score = (found[0],), found[1]
-            arriving[end].append((start, score, ids))
-            if base + score > best[end]:
-                best[end] = base + score
+                arriving.append((best[start] + vocabulary.byte_score * len(raw), start, tuple(vocabulary.byte_ids[b] for b in raw)))
+        top = max(arriving)[0]
+        best[end] = top
+        ways.append(sorted(((top - score, -start, ids) for score, start, ids in arriving))[:n_best])
     out: Segmentations = []
-    agenda = [(-best[n], (), n, 0.0)]
+    # Losses only add up, and the best way back loses nothing: from any place on, it completes the best
+    # segmentation that is left. The ids so far are a chain of pairs, so that none is copied on the way.
+    agenda, turn = [(0.0, 0, n, None)], 0
     while agenda and len(out) < n_best:
-        _, ids, at, after = heapq.heappop(agenda)
+        (loss, _, at, ids), *agenda = heapq.nsmallest(n_best - len(out), agenda)
         while at:
-            # Follow the best way back at once; the others wait on the agenda.
-            ways = [(-(best[start] + score + after), own + ids, start, score + after) for start, score, own in arriving[at]]
-            following = min(ways)
-            if agenda and agenda[0] < following:
-                for way in ways:
-                    heapq.heappush(agenda, way)
-                break
-            ways.remove(following)
-            for way in ways:
-                heapq.heappush(agenda, way)
-            _, ids, at, after = following
-        else:
-            out.append((after, ids))
+            (_, start, own), *others = ways[at]
+            for more, other, piece in others:
+                turn += 1
+                agenda.append((loss + more, turn, -other, (piece, ids)))
+            if len(agenda) > KEPT_WAYS:
+                agenda = heapq.nsmallest(n_best, agenda)
+            at, ids = -start, (own, ids)
+        pieces_found: list[int] = []
+        while ids:
+            own, ids = ids
+            pieces_found += own
+        out.append((best[n] - loss, tuple(pieces_found)))
     return out
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -205,6 +206,45 @@ def test_subwords_restore_texts_and_give_the_best_segmentations(spark):
     assert np.allclose([row.score, *[a.score for a in row.alternatives]], best[:3])
 
 
+def test_best_segmentations_of_words_equal_all_segmentations():
+    vocabulary = subwords.load_vocabulary(MODEL)
+
+    def every(word, at=0):
+        if at == len(word):
+            return [(0.0, ())]
+        out = []
+        for end in range(at + 1, len(word) + 1):
+            raw = word[at:end].encode()
+            known = vocabulary.pieces.get(word[at:end])
+            if known or end == at + 1:
+                ids, score = ((known[0],), known[1]) if known else (tuple(vocabulary.byte_ids[b] for b in raw), vocabulary.byte_score * len(raw))
+                out += [(score + s, ids + rest) for s, rest in every(word, end)]
+        return out
+
+    # The beginnings of long words without spaces, and words with characters that are no piece.
+    for word in (" thething", "aaaaaaaaaa", "QmFzZTY0IG", "中文中文的中", " é😀x", "=" * 11):
+        wanted = sorted(every(word), reverse=True)
+        got = subwords.segment(word, vocabulary, 5)
+        assert np.allclose([s for s, _ in got], [s for s, _ in wanted[:5]])
+        assert len({ids for _, ids in got}) == len(got) and {(round(s, 6), ids) for s, ids in got} <= {(round(s, 6), ids) for s, ids in wanted}
+
+
+@pytest.mark.parametrize("letters", ["a", "QmFzZTY0IGVuY29kZWQ", "中文没有空格的长句子", "thequickbrownfox"])
+def test_long_words_take_seconds(letters):
+    vocabulary = subwords.load_vocabulary(MODEL)
+    start = time.monotonic()
+    found = subwords.segment((letters * 100_000)[:100_000], vocabulary)
+    assert found and found == sorted(found, key=lambda f: -f[0])
+    assert time.monotonic() - start < 20
+
+
+def test_subwords_of_repeated_rows_and_no_rows(spark):
+    rows = spark.createDataFrame([(1, "same text"), (1, "same text"), (1, "another"), (None, "x")], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.restored, tuple(r.ids)) for r in subwords.encode(rows, MODEL).collect())
+    assert len(got) == 4 and got[1] == got[2] and all(r[1] for r in got)
+    assert subwords.encode(rows.limit(0), MODEL).collect() == []
+
+
 def test_main_text():
     page = (
         "<html><head><title>t</title><style>p{}</style></head><body><nav><a href=x>Home</a></nav><header><p>Site name</p></header>"
