@@ -114,13 +114,13 @@ def draw_blocks(targets: DataFrame, seed: int = SEED, shard_blocks: int = SHARD_
     return numbers.select("shard", "source", permuted(F.expr("number % blocks"), "blocks", key).alias("block"))
 
 
-def _blocks_of_documents(docs: DataFrame, seed: int, block_words: int) -> tuple[DataFrame, DataFrame]:
-    """Parts of documents by block, and the targets of the sources.
+def _blocks_of_documents(docs: DataFrame, seed: int, block_words: int, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Parts of documents by block, with the columns in ``keep``, and the targets of the sources.
 
     A part has doc_id, source, size, start, the words from ``first_word`` to before ``end_word`` that
     lie in the block, and ``times``: how often the mix takes the block, null for never.
     """
-    sizes = stored(documents(docs).select("doc_id", "source", n_words("text").alias("size")), "sizes")
+    sizes = stored(docs.select("doc_id", "source", n_words("text").alias("size"), *keep), "sizes")
     by_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     blocks = F.ceil(F.col("source_size") / block_words).cast("long")
     targets = stored(source_targets(by_source).withColumn("blocks", blocks), "targets")
@@ -131,7 +131,7 @@ def _blocks_of_documents(docs: DataFrame, seed: int, block_words: int) -> tuple[
     first = F.expr(f"greatest(s.block * {block_words} - start, 0L)").alias("first_word")
     end = F.expr(f"least((s.block + 1) * {block_words} - start, size)").alias("end_word")
     parts = spans.join(times, F.expr("s.source <=> t.source AND s.block = t.block"), "left")
-    return parts.select("doc_id", "s.source", "size", "start", first, end, "times"), targets
+    return parts.select("doc_id", "s.source", "size", "start", first, end, "times", *keep), targets
 
 
 def mix_sources(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -150,29 +150,36 @@ def mix_sources(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORD
 def mixed_passages(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The text of the mix that :func:`mix_sources` counts: a row for each document in each drawn block, repeats included.
 
-    Rows have the columns of ``docs``, with only the words from ``first_word`` to before ``end_word``
-    as their text, and these two.
+    Rows have the columns of ``docs``, with only the words from ``first_word`` to before ``end_word`` as their
+    text, and these two, unless ``docs`` has columns of that name. Each row of ``docs`` is drawn on its own, even
+    if it repeats another or its doc_id.
     """
-    parts, _ = _blocks_of_documents(docs, seed, block_words)
-    drawn = F.collect_list(F.struct("first_word", "end_word", "times")).alias("drawn_parts")
-    drawn = stored(parts.where("times > 0").groupBy("doc_id").agg(drawn), "drawn")
-    schema = StructType([*docs.schema, StructField("first_word", LongType()), StructField("end_word", LongType())])
+    # All columns travel in one, so that their names can't clash with the others here. Numbers are only the same
+    # for all later steps once they are written.
+    numbered = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("own"), F.monotonically_increasing_id().alias("row"))
+    numbered = stored(numbered.withColumn("own", F.col("own").dropFields("text")), "numbered")
+    parts, _ = _blocks_of_documents(numbered, seed, block_words, ("row",))
+    drawn = F.collect_list(F.struct("first_word", "end_word", "times")).alias("drawn")
+    drawn = stored(parts.where("times > 0").groupBy("row").agg(drawn), "drawn")
+    rows = numbered.join(drawn, "row").select("text", "own", "drawn")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             data, offsets = text_bytes(piece.column("text"))
             starts, ends, counts = words(data, offsets)
-            parts = piece.column("drawn_parts")
+            parts = piece.column("drawn")
             first, end, times = (parts.flatten().field(i).to_numpy() for i in range(3))
             row = np.repeat(np.arange(len(parts)), parts.value_lengths().to_numpy())
             row, first, end = (np.repeat(x, times) for x in (row, first, end))
             before = (np.cumsum(counts) - counts)[row]
             texts = [data[a:b].tobytes() for a, b in zip(starts[before + first], ends[before + end - 1])]
-            columns = {c: piece.column(c).take(pa.array(row)) for c in schema.names[:-2] if c != "text"}
-            columns |= {"text": pa.array(texts, pa.binary()).cast(pa.string()), "first_word": pa.array(first), "end_word": pa.array(end)}
-            yield pa.RecordBatch.from_arrays([columns[c] for c in schema.names], schema.names)
+            columns = [pa.array(texts, pa.binary()).cast(pa.string()), piece.column("own").take(pa.array(row)), pa.array(first), pa.array(end)]
+            yield pa.RecordBatch.from_arrays(columns, ["text", "own", "first_word", "end_word"])
 
-    return docs.join(drawn, "doc_id").select(*docs.columns, "drawn_parts").mapInArrow(cut, schema)
+    places = [StructField(c, LongType()) for c in ("first_word", "end_word")]
+    passages = rows.mapInArrow(cut, StructType([rows.schema["text"], rows.schema["own"], *places]))
+    own = [F.col("text") if c == "text" else F.col("own").getField(c).alias(c) for c in docs.columns]
+    return passages.select(*own, *[p.name for p in places if p.name not in docs.columns])
 
 
 def _in_order(sizes: DataFrame) -> DataFrame:
@@ -188,7 +195,7 @@ def _in_order(sizes: DataFrame) -> DataFrame:
     within = Window.partitionBy("source", "bucket").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("words", F.sum("size").over(within)).alias("r")
     same = F.expr("r.source <=> b.source AND r.bucket = b.bucket")
-    return rows.join(before.alias("b"), same).select("doc_id", "r.source", "size", (F.expr("before + words - size")).alias("start"))
+    return rows.join(before.alias("b"), same).select("r.*", F.expr("before + r.words - size").alias("start")).drop("bucket", "words")
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The model predicts each character from the three before it, with modified Kneser-Ney smoothing. Spark
 counts all four-character sequences of the corpus and derives every probability. Scoring looks them
-up in arrays sorted by hash, a bounded part of the sequences at a time. Each language gets a lower and an upper bound of perplexity: text far
-below repeats itself, text far above isn't prose in that language.
+up in arrays sorted by hash, a bounded part of the sequences at a time. Each language gets a lower and
+an upper bound of perplexity: text far below repeats itself, text far above isn't prose in that language.
 """
 
 from __future__ import annotations
@@ -33,9 +33,12 @@ PRIOR_CHARACTERS = 300
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
+# Surrogates and private characters.
+_SPARE_FROM, _SPARE = 0xD800, 0xF900 - 0xD800
+
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
-_COLUMNS = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "surprise", "n_chars"]
+_COLUMNS = ["row", "doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "surprise", "n_chars"]
 
 
 def _repeats(hashes: np.ndarray) -> np.ndarray:
@@ -81,10 +84,11 @@ def measure(texts: pa.Array) -> list[np.ndarray]:
 def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each character its sequence, 16 bits for each of the last ``ORDER`` characters, and the text lengths.
 
-    Before the text come zeros; capital letters stay. Code points above 16 bits share values.
+    Before the text come zeros; capital letters stay. Code points above 16 bits take the places of surrogates and
+    private characters, which texts hardly have; neighbours, such as emoji, have places of their own.
     """
     codes, offsets = text_codes(texts)
-    codes = (codes & np.uint32(0xFFFF)).astype(np.uint64)
+    codes = np.where(codes > 0xFFFF, _SPARE_FROM + codes % np.uint32(_SPARE), codes).astype(np.uint64)
     lengths = np.diff(offsets)
     place = np.arange(len(codes)) - np.repeat(offsets[:-1], lengths)
     packed = codes.copy()
@@ -200,7 +204,8 @@ def judge(docs: DataFrame, deviations: float = BAND_DEVIATIONS) -> DataFrame:
     base_failed marks texts with fewer than ``MIN_WORDS`` words or too many repeated passages; null
     counts as empty. kept is false for them and for texts whose perplexity per character is outside
     the band of their language: the median of the others, ``deviations`` robust standard deviations
-    to each side. Short texts are drawn towards the median. Rows without lang have their own band.
+    to each side. Short texts are drawn towards the median. Rows without lang have their own band. Rows that
+    repeat a doc_id are judged one by one.
     """
     model = kneser_ney(count_sequences(docs))
     # An odd number of parts: remainders then depend on all characters of a sequence.
@@ -211,25 +216,31 @@ def judge(docs: DataFrame, deviations: float = BAND_DEVIATIONS) -> DataFrame:
             total, n = surprise(piece.column("text"), array.value, part, parts)
             # The first part brings the measures, so that sums over all parts have them once.
             measures = [*measure(piece.column("text")), total, n] if part == 0 else [*[n * 0] * 5, total, n * 0]
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("lang"), *map(pa.array, measures)], [*_COLUMNS])
+            yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in _COLUMNS[:3]), *map(pa.array, measures)], [*_COLUMNS])
 
     lang = F.coalesce("lang", F.lit("")).alias("lang")
-    schema = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double, n_chars long"
+    schema = "row long, doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double, n_chars long"
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    texts, context = docs.select("doc_id", lang, "text"), docs.sparkSession.sparkContext
-    scored = [texts.mapInArrow(partial(run, part, context.broadcast(load_part(model, part, parts))), schema) for part in range(parts)]
+    texts, context = docs.select("doc_id", lang, "text", F.monotonically_increasing_id().alias("row")), docs.sparkSession.sparkContext
+    if parts > 1:
+        texts = stored(texts, "texts")  # keeps the numbers of the rows
+    scored = []
+    for part in range(parts):
+        array = context.broadcast(load_part(model, part, parts))
+        scored.append(stored(texts.mapInArrow(partial(run, part, array), schema), "scored"))
+        array.unpersist()
     rows = reduce(DataFrame.unionByName, scored)
     if parts > 1:
-        rows = rows.groupBy("doc_id", "lang").agg(*[F.sum(c).alias(c) for c in _COLUMNS[2:]])
+        rows = rows.groupBy(*_COLUMNS[:3]).agg(*[F.sum(c).alias(c) for c in _COLUMNS[3:]])
     rows = rows.withColumn("base_failed", failed)
     rows = stored(rows.withColumn("mean", F.col("surprise") / F.greatest("n_chars", F.lit(1))), "measured")
     quartiles = F.percentile_approx("mean", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10000))
-    bands = rows.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))
+    bands = stored(rows.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q")), "bands")
     spread = F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.02)) * deviations
     drawn = (F.col("mean") - F.col("q")[1]) * F.col("n_chars") / (F.col("n_chars") + PRIOR_CHARACTERS)
     inside = drawn.between(-spread, spread)
     return rows.join(bands, "lang", "left").select(
-        *_COLUMNS[:1], *_COLUMNS[2:7], "base_failed", F.exp("mean").alias("perplexity"), (~F.col("base_failed") & inside).alias("kept")
+        "doc_id", *_COLUMNS[3:8], "base_failed", F.exp("mean").alias("perplexity"), (~F.col("base_failed") & inside).alias("kept")
     )
 
 

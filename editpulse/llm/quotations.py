@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.llm.tables import stored
@@ -31,19 +31,24 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """conv_id, turn, role, parent_turn, root_turn, depth, n_quotes and text for each message.
 
     ``messages`` has conv_id, turn (position in the order of sending), role and text with quotes. A
-    quoted passage belongs to the first message of the same conv_id that wrote it, whatever its case
+    quoted passage belongs to the latest earlier message of the same conv_id that wrote it, whatever its case
     and spacing. The message with the passage quoted at the lowest level, the latest if there are
     several, is the parent. Sorted by conv_id, root_turn, depth and turn, every message comes after
     the one it answers. ``text`` has no quotes. Messages without a quote that can be found start a
-    conversation of their own, as do those with a null conv_id or turn; null texts are empty.
+    conversation of their own, as do those with a null conv_id or turn; null texts are empty. Messages that
+    repeat a conv_id and turn stay rows of their own and share the parent that their quotes lead to.
     """
     split = stored(split_passages(messages), "passages")
     digest = F.sha2(F.lower(F.regexp_replace("body", r"\s+", " ")), 256).alias("digest")
     passages = split.select("conv_id", "turn", F.inline("passages")).where("body <> ''").select("conv_id", "turn", "level", digest)
-    written = passages.where("level = 0").groupBy("conv_id", "digest").agg(F.min("turn").alias("original"))
-    quoted = passages.where("level > 0").groupBy("conv_id", "turn", "digest").agg(F.min("level").alias("level"))
+    passages = passages.where("conv_id IS NOT NULL AND turn IS NOT NULL")
+    uses = passages.groupBy("conv_id", "digest", "turn").agg(
+        F.bool_or(F.col("level") == 0).alias("written"), F.min(F.when(F.col("level") > 0, F.col("level"))).alias("level")
+    )
+    earlier = Window.partitionBy("conv_id", "digest").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    quoted = uses.withColumn("original", F.max(F.when(F.col("written"), F.col("turn"))).over(earlier)).where("level > 0 AND original IS NOT NULL")
     nearest = F.min_by("original", F.struct("level", -F.col("original"))).alias("parent_turn")
-    parents = quoted.join(written, ["conv_id", "digest"]).where("original < turn").groupBy("conv_id", "turn").agg(nearest)
+    parents = quoted.groupBy("conv_id", "turn").agg(nearest)
     placed = _depths(stored(parents, "parents"))
 
     own = F.expr("array_join(transform(filter(passages, p -> p.level = 0), p -> p.body), '\\n')")

@@ -11,6 +11,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -189,6 +190,55 @@ def test_personal_data(spark):
     assert (got[1].n_phone, got[1].n_added, got[2].spans, got[3].spans) == (0, 1, "", "")
 
 
+def test_stages_keep_one_of_repeated_rows_whatever_the_columns_are_called(spark):
+    columns = "doc_id long, text string, lang string, source string, lang_pred int, score int, spans int, first_word int, drawn int, row int, own int"
+    one, two, three = (prose(ENGLISH, 80, i) for i in (1, 2, 3))
+    rows = [(1, one), (1, one), (2, two), (2, three), (3, three), (4, one.upper()), (5, prose(GERMAN, 80, 5)), (6, None)]
+    docs = spark.createDataFrame([(i, t, "de" if i == 5 else "en", "s", *range(7)) for i, t in rows], columns)
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert known.columns == docs.columns and sorted(r.doc_id for r in known.collect()) == [1, 1, 2, 2, 3, 4, 5]
+    kept = corpus_pipeline.drop_exact_copies(spark, docs.where("doc_id < 4"), "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, one), (2, two), (3, three)])
+    mixed = corpus_pipeline.mix_to_weights(spark, docs.where("doc_id < 3"), "")
+    assert mixed.columns == docs.columns and {tuple(r)[4:] for r in mixed.collect()} == {tuple(range(7))}
+
+
+def test_mix_draws_repeated_rows_one_by_one(spark):
+    rows = [(1, "a b c " * 10), (1, "a b c " * 10), (2, "x y"), (2, "other words")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    taken = sum(r.taken for r in mixing.mix_sources(docs).collect())
+    assert taken == sum(len(r.text.split()) for r in mixing.mixed_passages(docs).collect()) > 0
+
+
+def test_quality_does_not_depend_on_the_parts_of_the_model(spark, docs, monkeypatch):
+    repeated = docs.unionByName(docs.where("doc_id IN (1, 103)"))
+
+    def judged():
+        found = perplexity.judge(repeated).collect()
+        return sorted(str((r.doc_id, r.n_words, r.base_failed, round(r.perplexity, 4), r.kept)) for r in found)
+
+    whole = judged()
+    assert len(whole) == repeated.count()
+    monkeypatch.setattr(perplexity, "PART_SEQUENCES", 400)
+    assert judged() == whole
+
+
+def test_emoji_have_values_of_their_own():
+    sequences, _ = perplexity._sequences(pa.array(["".join(map(chr, range(0x1F300, 0x1FB00)))]))
+    assert len({int(s) & 0xFFFF for s in sequences}) == 0x800
+
+
+def test_a_quote_belongs_to_the_latest_message_that_wrote_it(spark):
+    said = {3: "Thanks", 10: "What?", 70: "thanks", 71: "> thanks\nyou're welcome", 5: "> thanks\nsure"}
+    rows = [(1, turn, "user", text) for turn, text in said.items()]
+    # Repeated and null keys.
+    rows += [(1, 71, "user", "> what?\nwell"), (None, 1, "user", "> thanks\n"), (1, None, "user", "> thanks\n")]
+    got = quotations.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert len(got) == len(rows)
+    assert {(r.turn, r.parent_turn) for r in got if r.conv_id} == {(3, None), (10, None), (70, None), (71, 70), (5, 3), (None, None)}
+
+
 def test_subwords_restore_texts_and_give_the_best_segmentations(spark):
     vocabulary = subwords.load_vocabulary(MODEL)
     texts = ["the thing  is\nhere ", "Éauxmentre ▁ 中文 😀\t", "", None, " x", "a" * 70]
