@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.llm.exact_copies import mark_copies
+from editpulse.llm.exact_copies import mark_copies, text_digest
 from editpulse.llm.language import UNKNOWN, label_languages, train
 from editpulse.llm.mixing import mixed_passages
 from editpulse.llm.similarity_join import similar_documents
@@ -17,13 +17,28 @@ from editpulse.llm.tables import stored
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in a known language; those without letters, or mostly in no one language, go."""
-    found = label_languages(docs, train(docs), tuple(docs.columns))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    # Numbered names, so that no column has the name of a result.
+    names = {c: c if c == "text" else f"column{i}" for i, c in enumerate(docs.columns)}
+    found = label_languages(docs.toDF(*names.values()), train(docs), tuple(names.values()))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return docs.join(mark_copies(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of equal texts."""
+    marks = stored(mark_copies(docs), "marks")
+
+    def same(other: DataFrame) -> Column:
+        return (docs["doc_id"] == other["doc_id"]) & (text_digest(docs["text"]) == other["text_sha256"])
+
+    dropped = marks.where("NOT kept").select("doc_id", "text_sha256")
+    repeated = marks.where("kept").groupBy("doc_id", "text_sha256").agg(F.count("*").alias("rows")).where("rows > 1").drop("rows")
+    repeated = stored(repeated, "repeated")
+    if repeated.isEmpty():
+        return docs.join(dropped, same(dropped), "left_anti")
+    # Rows that repeat both text and doc_id can't be told apart, so one of them is taken.
+    gone = stored(dropped.unionByName(repeated), "gone")
+    one_each = docs.join(repeated, same(repeated), "left_semi").withColumn("copy of", text_digest(F.col("text"))).dropDuplicates(["doc_id", "copy of"])
+    return docs.join(gone, same(gone), "left_anti").unionByName(one_each.drop("copy of"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
