@@ -305,6 +305,33 @@ def test_main_text():
     assert main_text.main_text("") == "" and main_text.main_text("<nav>menu</nav>") == ""
 
 
+@pytest.mark.parametrize("name", "related-posts cookie-banner site-footer comment-list ad-slot newsletter-signup share-buttons".split())
+def test_main_text_leaves_out_regions_by_parts_of_their_names(name):
+    body = "".join(f"<p>{i} {'word ' * 60}</p>" for i in range(4))
+    page = f"<html><body><article class='post has-sidebar'>{body}<div class='{name}'><p>{'Buy this now ' * 9}</p></div></article></body></html>"
+    assert main_text.main_text(page) == "\n".join(f"{i} {'word ' * 60}".strip() for i in range(4))
+
+
+@pytest.mark.parametrize("opening, closing", [("<form action=x>", "</form>"), ("<div class='page with-sidebar'><form>", "</form></div>"), ("<div id=content-widget>", "</div>")])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_stays_where_the_whole_page_is_in_a_form(opening, closing, tag):
+    page = f"<html><body>{opening}<{tag}><p>{'word ' * 80}</p><p>{'more ' * 80}</p></{tag}><form><p>Your name</p></form>{closing}</body></html>"
+    assert main_text.main_text(page) == f"{'word ' * 80}".strip() + "\n" + f"{'more ' * 80}".strip()
+
+
+@pytest.mark.parametrize("page", ["<b>x" * 100_000, "<em><div>" + "<b>x" * 50_000 + "</em>" * 50_000, "<p><i>x" * 50_000, "<li>x</ul>" * 50_000, "<div>x" * 100_000])
+def test_main_text_of_unclosed_tags_takes_linear_time(page):
+    start = time.monotonic()
+    main_text.main_text(page)
+    assert time.monotonic() - start < 10
+
+
+def test_main_text_of_null_pages_and_no_pages(spark):
+    pages = spark.createDataFrame([(1, "u", None), (1, None, ""), (None, "u", "<p>Text")], "page_id long, url string, html string")
+    assert sorted((r.text, r.n_chars) for r in main_text.extract_main_text(pages).collect()) == [("", 0), ("", 0), ("Text", 4)]
+    assert main_text.extract_main_text(pages.limit(0)).collect() == []
+
+
 def test_main_text_keeps_short_blocks_of_the_article():
     paragraphs = [f"{i} " + "word " * 119 + "end" for i in range(8)]
     cells = [f"c{i}" for i in range(30)]
