@@ -1,8 +1,9 @@
 """Find personal data: patterns for the plain cases and a tagger for the ones written differently.
 
 The tagger is a linear-chain conditional random field over the shapes of words, trained on a small
-labelled table. No kind of personal data here is written without a digit or an @, so a text falls
-apart into short chains of words that have one; all chains of a batch are decoded together.
+labelled table. No kind of personal data here is written without a sign: a digit of any script, an @, or
+an "at" or "dot" written out. The tagger reads every word near a sign, so a text falls apart into short
+chains; all chains of a batch are decoded together.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,8 @@ from editpulse.llm.tables import documents, read_documents
 
 KINDS = ("email", "ip", "card", "phone")
 STEPS = 400
+# The tagger reads so many words before and after each sign.
+REACH = 3
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -31,6 +35,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 _MARK = re.compile(r"</?(?:email|ip|card|phone)>")
 _TRIM = ".,;:!?\"'"
+_SIGN = re.compile(r"[\d@]|^(?:dot|\[at\]|\(at\)|\[dot\]|\(dot\))$", re.IGNORECASE)
+
+_N_FEATURES = 8
 
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -86,9 +93,18 @@ def _features(words: list[str]) -> list[list[str]]:
     for i, word in enumerate(words, 1):
         digits = sum(c.isdigit() for c in word)
         marks = "".join(c for c in "@+(.-:/_" if c in word)
-        own = [f"shape {shapes[i]}", f"digits {min(digits, 20)}", f"marks {marks}", f"marks {marks} digits {min(digits // 4, 5)}"]
+        plain = word.strip(_TRIM).lower()
+        own = [f"word {plain}"] if len(plain) < 9 and not digits else []
+        own += [f"shape {shapes[i]}", f"digits {min(digits, 20)}", f"marks {marks}", f"marks {marks} digits {min(digits // 4, 5)}"]
         out.append([*own, f"before {shapes[i - 1]}", f"after {shapes[i + 1]}", "any"])
-    return out
+    # Rows of one length for arrays.
+    return [row if len(row) == _N_FEATURES else ["", *row] for row in out]
+
+
+def _near(signs: np.ndarray) -> np.ndarray:
+    """True for each word with a sign within ``REACH`` words."""
+    before = np.concatenate([np.zeros(REACH + 1, int), np.cumsum(signs), np.full(REACH, signs.sum())])
+    return before[2 * REACH + 1 :] > before[: -2 * REACH - 1]
 
 
 def _labelled_chains(examples: Iterable[str]) -> Iterator[tuple[list[str], list[int]]]:
@@ -97,17 +113,14 @@ def _labelled_chains(examples: Iterable[str]) -> Iterator[tuple[list[str], list[
         for word in line.split():
             opened = re.search(r"<(\w+)>", word)
             kind = KINDS.index(opened[1]) + 1 if opened else kind
-            plain = _MARK.sub("", word)
-            if re.search(r"[0-9@]", plain):
-                words.append(plain)
-                labels.append(kind)
-            elif words:
-                yield words, labels
-                words, labels = [], []
+            words.append(_MARK.sub("", word))
+            labels.append(kind)
             if "</" in word:
                 kind = 0
-        if words:
-            yield words, labels
+        near = np.concatenate([[False], _near(np.array([bool(_SIGN.search(w)) for w in words])), [False]])
+        edges = np.flatnonzero(near[1:] != near[:-1])
+        for start, end in zip(edges[::2], edges[1::2]):
+            yield words[start:end], labels[start:end]
 
 
 def train(examples: Iterable[str], steps: int = STEPS) -> Tagger:
@@ -182,16 +195,41 @@ def tag(chains: list[list[str]], tagger: Tagger) -> list[np.ndarray]:
     return out
 
 
-def _chains(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words with a digit or an @: text, start and end in it, and whether each goes on a chain."""
+@cache
+def _digits() -> np.ndarray:
+    """For each code point up to 0xFFFF whether it is a digit of any script."""
+    return np.array([chr(code).isdecimal() for code in range(0x10000)])
+
+
+def _written_out(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which words are "dot", or "at" or "dot" in brackets."""
+    found = np.zeros(len(starts), bool)
+    for text in ("dot", "(at)", "[at]", "(dot)", "[dot]"):
+        at = np.flatnonzero(ends - starts == len(text))
+        for i, character in enumerate(text):
+            own = codes[starts[at] + i]
+            at = at[(own == ord(character)) | (own == ord(character.upper()))]
+        found[at] = True
+    return found
+
+
+def _chains(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """Words near a sign: text, start and end in it, whether each has a sign, and whether it goes on a chain."""
     codes, offsets = text_codes(column)
     starts, ends = runs(~((codes == 32) | ((codes >= 9) & (codes <= 13))), offsets)
-    special = np.concatenate([[0], np.cumsum(((codes >= 48) & (codes <= 57)) | (codes == 64))])
-    chosen = np.flatnonzero(special[ends] > special[starts])
-    text = np.searchsorted(offsets, starts[chosen], "right") - 1
+    special = np.concatenate([[0], np.cumsum(_digits()[np.minimum(codes, 0xFFFF)] | (codes == 64))])
+    signs = (special[ends] > special[starts]) | _written_out(codes, starts, ends)
+    text = np.searchsorted(offsets, starts, "right") - 1
+    with_sign = np.flatnonzero(signs)
+    near = (with_sign[:, None] + np.arange(-REACH, REACH + 1)).ravel()
+    own = np.repeat(text[with_sign], 2 * REACH + 1)
+    inside = (near >= 0) & (near < len(starts))
+    near, own = near[inside], own[inside]
+    chosen = np.unique(near[text[near] == own])
+    text = text[chosen]
     follows = np.zeros(len(chosen), bool)
     follows[1:] = (chosen[1:] == chosen[:-1] + 1) & (text[1:] == text[:-1])
-    return text, starts[chosen] - offsets[text], ends[chosen] - offsets[text], follows
+    return text, starts[chosen] - offsets[text], ends[chosen] - offsets[text], signs[chosen], follows
 
 
 def find_spans(column: pa.Array, tagger: Tagger) -> tuple[list[list[Span]], list[list[Span]]]:
@@ -199,19 +237,21 @@ def find_spans(column: pa.Array, tagger: Tagger) -> tuple[list[list[Span]], list
     texts = column.to_pylist()
     base: list[list[Span]] = [[] for _ in texts]
     added: list[list[Span]] = [[] for _ in texts]
-    owners, starts, ends, follows = _chains(column)
+    owners, starts, ends, signs, follows = _chains(column)
     for i in np.unique(owners):
         base[i] = pattern_spans(texts[i])
     first = np.flatnonzero(~follows)
     last = np.append(first[1:], len(follows))
     words = [texts[i][a:b] for i, a, b in zip(owners, starts, ends)]
     for begin, labels in zip(first, tag([words[a:b] for a, b in zip(first, last)], tagger)):
+        if not labels.any():
+            continue
         i, taken = owners[begin], 0
         while taken < len(labels):
             end = taken + 1
             while end < len(labels) and labels[end] == labels[taken] and labels[taken]:
                 end += 1
-            if labels[taken]:
+            if labels[taken] and signs[begin + taken : begin + end].any():
                 text = texts[i][starts[begin + taken] : ends[begin + end - 1]]
                 left = starts[begin + taken] + len(text) - len(text.lstrip(_TRIM))
                 right = left + len(text.strip(_TRIM))
@@ -229,7 +269,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """doc_id, number of pattern matches of each kind, base_sha256, spans and n_added for each row.
 
     spans lists kind:start:end in code points, by start; base_sha256 is the hash of the same list
-    without the n_added spans of the tagger, which never overlap the others. Null counts as empty.
+    without the n_added spans of the tagger, which never overlap the others. Null counts as empty. Rows that
+    repeat a doc_id or text are rows of their own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,4 +46,26 @@ temperatures of -5 to 12.5 degrees on 24.12.2023
 room 101, floor 3, building 7b
 1 2 3 4 5 6 7 8 9 10
 table | 12 | 15 | 17.5 | 3000 |
+write to <email>carla (at) mail (dot) example</email> for the rest
+write me: <email>dan [at] example [dot] org</email> thanks
+ask <email>eva.l (at) web (dot) example (dot) com</email> about it
+my mail is <email>finn at example dot net</email> now
+mail <email>gus@example dot com</email> or come by
+mail <email>rita at web dot example</email> for help
+the address is <email>uwe at mail dot example dot net</email> again
+or <email>lena at post dot example</email> if she is in
+contact <email>info [at] shop [dot] example</email> with questions
+reach <email>h_5 (at) mail dot example</email> soon
+call <phone>٠١٧ ٥٥٥ ٧٧١٣</phone> after nine
+phone <phone>०३० ५५५१ २३४५</phone> today
+tel <phone>٠٣٠٥٥٥١٢٣٤</phone> please
+we met (at) noon and left by the door
+he looked at the red dot on the wall for a while
+every dot on the map is a town with a name
+the dot product of both lines is zero
+connect the dots [at] the end of the page
+the year ٢٠٢٤ was warm and dry
+the price rose to ٣٥ last week
+she is 7 and he is 12 years old
+they came at 8 and left at 11 with 3 bags
 """

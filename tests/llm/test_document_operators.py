@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import time
 
 import numpy as np
@@ -190,6 +191,45 @@ def test_personal_data(spark):
     assert (got[1].n_phone, got[1].n_added, got[2].spans, got[3].spans) == (0, 1, "", "")
 
 
+# Made up, like the lines that the tagger is trained on, and not among them.
+UNSEEN = """
+send it to <email>nora (at) post (dot) example</email> this week
+my new address: <email>otto [at] example [dot] com</email>
+ask <email>pia at example dot org</email> for a copy
+write to <email>quinn@localhost</email> when it is done
+call <phone>(089) 555-2468</phone> before five
+her number is <phone>030 555 9876</phone> at work
+call <phone>٠٨٩ ٥٥٥ ٢٤٦٨</phone> tomorrow
+card <card>4929 1234 5678 9012</card> was refused
+the host <ip>10.1.2.3</ip>:8080 is down
+in 2011 there were 14 of them at 3 places
+a dot on the screen (at) the top
+page 17 of 250 and line 9
+they left at 10:30 and came back at 12
+version 3.4.1 is out since 2023-11-05
+""".strip().splitlines()
+
+
+def test_tagger_on_lines_it_has_not_seen():
+    tagger = personal_data.train(EXAMPLES.strip().splitlines())
+    wanted = [re.findall(r"<(\w+)>(.*?)</", line) for line in UNSEEN]
+    texts = [re.sub(r"</?\w+>", "", line) for line in UNSEEN]
+    found = [sorted(a + b) for a, b in zip(*personal_data.find_spans(pa.array(texts), tagger))]
+    got = [[(personal_data.KINDS[kind], text[start:end]) for start, kind, end in spans] for text, spans in zip(texts, found)]
+    right = sum(len(set(a) & set(b)) for a, b in zip(wanted, got))
+    precision, recall = right / sum(map(len, got)), right / sum(map(len, wanted))
+    assert precision >= 0.85 and recall >= 0.85, (precision, recall, got)
+
+
+def test_personal_data_of_long_texts_and_no_rows(spark):
+    tagger = personal_data.train(EXAMPLES.strip().splitlines(), steps=20)
+    long_text = "word 12 " * 100_000 + "anna@example.org"
+    docs = table(spark, [(1, long_text), (1, long_text), (2, "(at)"), (3, "dot")])
+    got = sorted((r.doc_id, r.n_email) for r in personal_data.find_personal_data(docs, tagger).collect())
+    assert got == [(1, 1), (1, 1), (2, 0), (3, 0)]
+    assert personal_data.find_personal_data(docs.limit(0), tagger).collect() == []
+
+
 def test_stages_keep_one_of_repeated_rows_whatever_the_columns_are_called(spark):
     columns = "doc_id long, text string, lang string, source string, lang_pred int, score int, spans int, first_word int, drawn int, row int, own int"
     one, two, three = (prose(ENGLISH, 80, i) for i in (1, 2, 3))
