@@ -115,7 +115,7 @@ def benchmark_contamination(docs: DataFrame, items: DataFrame, size: int = WINDO
     windows, owners = phrases(items, size)
     places = windows.select("phrase", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
     words = places.select("word").distinct().withColumn("term", F.monotonically_increasing_id())
-    end = docs.sparkSession.createDataFrame([("", END)], words.schema)
+    end = docs.sparkSession.range(1).select(F.lit("").alias("word"), F.lit(END).cast("long").alias("term"))
     vocabulary = stored(words.unionByName(end), "vocabulary")
     index = index_documents(docs, vocabulary)
     matches = find_phrases(index.where(F.col("term") != END), places.join(vocabulary, "word").drop("word"), slack)
