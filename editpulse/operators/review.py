@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from editpulse.operators import activity
+from editpulse.session import materialize
 
 COUNT = activity.COUNT
 
+# One suspect in so many is compared first, to learn which similarity is worth counting.
+FIRST_PASS = 16
+PAIRS_PER_PART = 500_000
+PAIRS_PER_TASK = 4_000_000
+
 
 @F.pandas_udf(StringType())
 def spelling(names: pd.Series) -> pd.Series:
@@ -79,26 +85,52 @@ def find_block_evaders(edits: DataFrame, denylist: DataFrame, min_shared: int =
     """For each listed user, the ``top`` unlisted users whose edited articles match theirs best, best first.
 
     ``similarity`` is the number of articles both edited over the number that either did; fewer than
-    ``min_shared`` shared articles don't count. Only articles of listed users are paired, and pairs are
-    counted before the shuffle, so an article with many editors makes no group of its own.
+    ``min_shared`` shared articles don't count. It is at most the smaller number of articles over the larger.
+    So a first pass over a few suspects finds, for each listed user, a similarity that ``top`` of them reach,
+    and the second pass counts only pairs of all suspects that can reach it too.
     """
     names = denylist.select("username").filter(F.col("username").isNotNull()).distinct().withColumn("listed", F.lit(True))
-    edited = edits.select("username", "article_id").distinct()
-    users = edited.groupBy("username").agg(F.count(F.lit(1)).alias("articles")).join(names, "username", "left")
-    rows = edited.join(users, "username")
+    edited = materialize(edits.select("username", "article_id").distinct())
+    users = edited.groupBy("username").agg(F.count(F.lit(1)).alias("articles")).filter(F.col("articles") >= min_shared)
+    rows = materialize(edited.join(users, "username").join(names, "username", "left"))
     blocked = rows.filter("listed").select("article_id", "username", F.col("articles").alias("own_articles"))
     others = rows.filter("listed IS NULL").select("article_id", F.col("username").alias("suspect"), "articles")
-    shared = (
-        others.join(blocked, "article_id")
-        .groupBy("username", "suspect", "own_articles", "articles")
-        .agg(F.count(F.lit(1)).alias("shared_articles"))
-        .filter(F.col("shared_articles") >= min_shared)
-    )
-    either = F.col("own_articles") + F.col("articles") - F.col("shared_articles")
     best = Window.partitionBy("username").orderBy(F.desc("similarity"), "suspect")
-    return (
-        shared.withColumn("similarity", F.col("shared_articles") / either)
-        .withColumn("position", F.row_number().over(best))
-        .filter(F.col("position") <= top)
-        .select("username", "suspect", "position", "shared_articles", "similarity")
+
+    def closest(suspects: DataFrame, listed: DataFrame) -> DataFrame:
+        either = F.col("own_articles") + F.col("articles") - F.col("shared_articles")
+        return (
+            _pairs_on_articles(suspects, listed)
+            .groupBy("username", "suspect", "own_articles", "articles")
+            .agg(F.count(F.lit(1)).alias("shared_articles"))
+            .filter(F.col("shared_articles") >= min_shared)
+            .withColumn("similarity", F.col("shared_articles") / either)
+            .withColumn("position", F.row_number().over(best))
+            .filter(F.col("position") <= top)
+        )
+
+    few = others.filter(F.pmod(F.xxhash64("suspect"), F.lit(FIRST_PASS)) == 0)
+    reached = closest(few, blocked.withColumn("least", F.lit(0.0))).filter(F.col("position") == top)
+    least = materialize(reached.select("username", F.col("similarity").alias("least")))
+    found = closest(others, blocked.join(least, "username", "left").fillna(0.0, ["least"]))
+    return found.select("username", "suspect", "position", "shared_articles", "similarity")
+
+
+def _pairs_on_articles(suspects: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each suspect with each listed user of the same article, where their numbers of articles allow ``least``.
+
+    Articles with many pairs are cut into parts by suspect, and the parts are dealt to tasks by the number of
+    pairs, because adaptive execution would size the tasks by their much smaller input.
+    """
+    per_article = suspects.groupBy("article_id").agg(F.count(F.lit(1)).alias("n")).join(
+        listed.groupBy("article_id").agg(F.count(F.lit(1)).alias("own")), "article_id"
     )
+    pairs = F.col("n") * F.col("own")
+    parts = materialize(per_article.select("article_id", pairs.alias("pairs"), F.ceil(pairs / PAIRS_PER_PART).alias("parts")))
+    total = parts.agg(F.sum("pairs")).first()[0] or 0
+    tasks = max(suspects.sparkSession.sparkContext.defaultParallelism, -(-total // PAIRS_PER_TASK))
+    keys = ["article_id", "part"]
+    dealt = suspects.join(parts, "article_id").withColumn("part", F.pmod(F.xxhash64("suspect"), "parts")).drop("pairs", "parts")
+    copied = listed.join(parts, "article_id").withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)"))).drop("pairs", "parts")
+    sizes = F.least("own_articles", "articles") / F.greatest("own_articles", "articles")
+    return dealt.repartition(tasks, *keys).join(copied.repartition(tasks, *keys), keys).filter(sizes >= F.col("least"))

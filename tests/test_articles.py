@@ -11,6 +11,7 @@ from collections import defaultdict
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from editpulse.operators import articles, details, edits, review
@@ -110,6 +111,25 @@ def test_possible_block_evaders(spark):
     assert {r.username for r in got} == {"Bad", "Listed2"}
 
 
+def test_possible_block_evaders_equal_all_pairs_and_spread_over_tasks(spark, monkeypatch):
+    chance = random.Random(5)
+    edited = {f"u{i}": {0} | {min(int(chance.paretovariate(0.6)), 60) for _ in range(chance.randint(1, 30))} for i in range(300)}
+    listed = [f"u{i}" for i in range(0, 300, 12)]
+    expected = set()
+    for user in listed:
+        alike = [(-len(own & edited[user]) / len(own | edited[user]), u) for u, own in edited.items() if u not in listed and len(own & edited[user]) > 1]
+        expected |= {(user, u, at + 1) for at, (_, u) in enumerate(sorted(alike)[:4])}
+    monkeypatch.setattr(review, "PAIRS_PER_PART", 100)
+    rows = spark.createDataFrame([(u, a) for u, own in edited.items() for a in own], "username string, article_id long")
+    got = review.find_block_evaders(rows, spark.createDataFrame([(u,) for u in listed], "username string"), top=4)
+    assert {(r.username, r.suspect, r.position) for r in got.collect()} == expected
+
+    suspects = spark.range(200).selectExpr("7L AS article_id", "string(id) AS suspect", "2L AS articles")
+    blocked = spark.range(5).selectExpr("7L AS article_id", "string(-id) AS username", "2L AS own_articles", "0.0D AS least")
+    pairs = review._pairs_on_articles(suspects, blocked)
+    assert pairs.count() == 1000 and pairs.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_repaired_lines(spark):
     good = {
         "REVISION 1 2 Two Words 2024-01-01T00:00:05Z Ann 7": ("Two_Words", "Ann", 7),
