@@ -122,6 +122,19 @@ def test_toxicity_finds_marked_texts_it_has_not_seen(spark, docs):
     assert got[900].predicted == got[901].predicted == 0
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, tmp_path, monkeypatch):
+    ids = spark.range(9000).selectExpr("id AS doc_id")
+    ids.selectExpr("doc_id", "concat('text ', doc_id) AS text", "'en' AS lang", "'web' AS source").write.parquet(f"{tmp_path}/documents.parquet")
+    ids.selectExpr("doc_id", "int(doc_id % 50 = 0) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    given, train = [], toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda labelled, languages: given.append(labelled) or train(labelled, languages))
+    counted, score_counts = [], toxicity._score_counts
+    monkeypatch.setattr(toxicity, "_score_counts", lambda *args: counted.append(score_counts(*args)) or counted[-1])
+    assert toxicity.document_toxicity(spark, str(tmp_path)).count() == 9000
+    expected = ids.where("crc32(string(doc_id)) % 5 <> 0").count()
+    assert given[0].count() == counted[0]["texts"].sum() == expected
+
+
 def test_mix_stays_close_to_targets(spark):
     rows = [(i, prose(ENGLISH, 100, i), None, "big" if i % 3 else f"s{i % 2}") for i in range(600)] + [(900, None, None, None), (901, "x y", None, None)]
     first, again = (by_id(mixing.mix_sources(table(spark, rows), block_words=16)) for _ in range(2))
