@@ -50,12 +50,9 @@ _ROWS = 2 * _TABLE - (-_OTHERS // DIMENSIONS)
 
 
 class ToxicityModel(NamedTuple):
-    """``projected``: what a word adds to each filter at each place; the output layer; the threshold by language."""
+    """``values``: the trained network without its squared gradients; the threshold by language."""
 
-    projected: np.ndarray
-    bias: np.ndarray
-    output: np.ndarray
-    constant: float
+    values: np.ndarray
     thresholds: dict[str, float]
 
 
@@ -75,25 +72,25 @@ def _columns(width: int, place: int) -> slice:
 def _largest(projected: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Largest value of each filter in each text and where it is; windows past the end see zeros.
 
-    Texts without words have zeros.
+    ``projected`` has a column for each word and is changed. Texts without words have zeros.
     """
-    n = len(projected)
+    n = projected.shape[1]
     ends = np.cumsum(counts)
-    left = np.repeat(ends, counts) - np.arange(n)
-    values = np.empty((n, _N), np.float32)
+    values = np.empty((_N, n), np.float32)
     for w, width in enumerate(WIDTHS):
-        own = projected[:, _columns(width, 0)].copy()
+        own = values[w * FILTERS : (w + 1) * FILTERS]
+        own[:] = projected[_columns(width, 0)]
         for place in range(1, width):
-            own[: n - place] += projected[place:, _columns(width, place)] * (left[: n - place, None] > place)
-        values[:, w * FILTERS : (w + 1) * FILTERS] = own
+            added = projected[_columns(width, place)]
+            past = (ends[:, None] + np.arange(place)).ravel()
+            added[:, past[past < n]] = 0
+            own[:, : n - place] += added[:, place:]
     top, at = np.zeros((len(counts), _N), np.float32), np.zeros((len(counts), _N), np.int64)
     full = np.flatnonzero(counts)
-    if len(full):
-        begin = ends[full] - counts[full]
-        top[full] = np.maximum.reduceat(values, begin, axis=0)
-        text, unit = np.nonzero(values == np.repeat(top, counts, axis=0))
-        owner = np.repeat(np.arange(len(counts)), counts)[text]
-        at[owner[::-1], unit[::-1]] = text[::-1]
+    for i in full:
+        begin = ends[i] - counts[i]
+        at[i] = values[:, begin : ends[i]].argmax(axis=1) + begin
+    top[full] = values[np.arange(_N), at[full]]
     return top, at
 
 
@@ -138,8 +135,8 @@ def improve(network: np.ndarray, ids: list[np.ndarray], labels: np.ndarray, seed
             rows = np.concatenate([ids[i] for i in batch])
             if not len(rows):
                 continue
-            vectors = emb[rows[:, 0]] + emb[rows[:, 1]]
-            top, at = _largest(vectors @ filters.astype(np.float32), counts)
+            vectors = emb.take(rows[:, 0], axis=0) + emb.take(rows[:, 1], axis=0)
+            top, at = _largest(filters.T.astype(np.float32) @ vectors.T, counts)
             hidden = np.maximum(top + bias, 0)
             error = 1 / (1 + np.exp(-(hidden @ output + constant))) - labels[batch]
             error /= len(batch)
@@ -157,8 +154,8 @@ def improve(network: np.ndarray, ids: list[np.ndarray], labels: np.ndarray, seed
                     to_emb.append((where.ravel(), (weight[:, :, None] * filters[:, columns].T[None]).reshape(-1, DIMENSIONS)))
             where, gradient = (np.concatenate(x) for x in zip(*to_emb))
             used, position = np.unique(rows[where].ravel(), return_inverse=True)
-            total = np.zeros((len(used), DIMENSIONS))
-            np.add.at(total, position.ravel(), np.repeat(gradient, 2, axis=0))
+            twice = np.repeat(gradient, 2, axis=0)
+            total = np.stack([np.bincount(position.ravel(), g, len(used)) for g in twice.T], axis=1)
             emb_squares[used] += total * total
             emb[used] -= 0.01 * total / np.sqrt(emb_squares[used])
             gradients = (to_filters, back.sum(axis=0), hidden.T @ error, error.sum(keepdims=True))
@@ -173,21 +170,23 @@ def improve(network: np.ndarray, ids: list[np.ndarray], labels: np.ndarray, seed
     return improved
 
 
-def _finished(network: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """The first four fields of the model."""
-    filters, bias, output, constant = _others(network[2 * _TABLE :, :DIMENSIONS])
-    return (network[: 2 * _TABLE, :DIMENSIONS] @ filters).astype(np.float32), bias, output, float(constant[0])
+def _values(network: np.ndarray) -> np.ndarray:
+    """A network without its squared gradients."""
+    return np.ascontiguousarray(network[:, :DIMENSIONS])
 
 
-def _scores(ids: np.ndarray, counts: np.ndarray, projected: np.ndarray, bias: np.ndarray, output: np.ndarray, constant: float) -> np.ndarray:
-    top, _ = _largest(projected[ids[:, 0]] + projected[ids[:, 1]], counts)
+def _scores(ids: np.ndarray, counts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Output for each text, before its threshold, of a network without its squared gradients."""
+    filters, bias, output, constant = _others(values[2 * _TABLE :])
+    vectors = values.take(ids[:, 0], axis=0) + values.take(ids[:, 1], axis=0)
+    top, _ = _largest(filters.T.astype(np.float32) @ vectors.T, counts)
     return np.maximum(top + bias, 0) @ output + constant
 
 
 def raw_scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """Output of the network for each text, before its threshold."""
     words = letter_words(texts)
-    return _scores(word_ids(words), words.counts, *model[:4])
+    return _scores(word_ids(words), words.counts, model.values)
 
 
 def _threshold(scores: np.ndarray, texts: np.ndarray, toxic: np.ndarray, default: float) -> float:
@@ -204,12 +203,12 @@ def _threshold(scores: np.ndarray, texts: np.ndarray, toxic: np.ndarray, default
 
 
 def _labelled_words(labelled: DataFrame, languages: LanguageModel) -> DataFrame:
-    """Each labelled text as rows of the embedding tables, with its label, language and fold."""
+    """Each labelled text as rows of the embedding tables, counted within each table, with its label, language and fold."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             words = letter_words(piece.column("text"))
-            ids, ends = word_ids(words), np.cumsum(words.counts)
+            ids, ends = word_ids(words).astype(np.uint16), np.cumsum(words.counts)
             packed = pa.array([ids[e - n : e].tobytes() for e, n in zip(ends, words.counts)], pa.binary())
             columns = [packed, *(piece.column(c) for c in ("toxic", "lang_pred", "fold"))]
             yield pa.RecordBatch.from_arrays(columns, ["ids", "toxic", "lang", "fold"])
@@ -223,10 +222,11 @@ def _labelled_words(labelled: DataFrame, languages: LanguageModel) -> DataFrame:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray, list[str]]]:
     """Rows of :func:`_labelled_words` in blocks: words, labels, folds and languages."""
+    tables = np.array([0, _TABLE], np.int32)
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
             block = batch.slice(start, TEXTS_AT_ONCE)
-            ids = [np.frombuffer(x.as_buffer(), np.int32).reshape(-1, 2) for x in block.column("ids")]
+            ids = [np.frombuffer(x.as_buffer(), np.uint16).reshape(-1, 2) + tables for x in block.column("ids")]
             yield ids, block.column("toxic").to_numpy().astype(float), block.column("fold").to_numpy(), block.column("lang").to_pylist()
 
 
@@ -273,6 +273,7 @@ def _next_round(texts: DataFrame, networks: list[np.ndarray], seed: int) -> list
     changed = texts.mapInArrow(learn, f"at long, used double, {', '.join(f'{v} double' for v in values)}")
     means = [(F.sum(v) / F.sum("used")).cast("float").alias(v) for v in values]
     found = changed.groupBy("at").agg(*means).toPandas()
+    shared.destroy()
     after = np.concatenate(networks)
     after[found["at"]] = found[values]
     return np.split(after, len(networks))
@@ -280,7 +281,7 @@ def _next_round(texts: DataFrame, networks: list[np.ndarray], seed: int) -> list
 
 def _score_counts(texts: DataFrame, networks: list[np.ndarray]):
     """How many texts, and how many toxic ones, of each language get each score from the network that had not seen them."""
-    shared = texts.sparkSession.sparkContext.broadcast([_finished(network) for network in networks[:FOLDS]])
+    shared = texts.sparkSession.sparkContext.broadcast([_values(network) for network in networks[:FOLDS]])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, labels, folds, langs in _blocks(batches):
@@ -290,12 +291,14 @@ def _score_counts(texts: DataFrame, networks: list[np.ndarray]):
                     own = start + np.flatnonzero(folds[start : start + BATCH_TEXTS] == fold)
                     if len(own):
                         counts = np.array([len(ids[i]) for i in own])
-                        steps[own] = np.rint(_scores(np.concatenate([ids[i] for i in own]), counts, *shared.value[fold]) / SCORE_STEP)
+                        steps[own] = np.rint(_scores(np.concatenate([ids[i] for i in own]), counts, shared.value[fold]) / SCORE_STEP)
             columns = [pa.array(langs, pa.string()), pa.array(steps), pa.array(labels.astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "step", "toxic"])
 
     scored = texts.mapInArrow(score, "lang string, step long, toxic long")
-    return scored.groupBy("lang", "step").agg(F.count(F.lit(1)).alias("texts"), F.sum("toxic").alias("toxic")).toPandas()
+    found = scored.groupBy("lang", "step").agg(F.count(F.lit(1)).alias("texts"), F.sum("toxic").alias("toxic")).toPandas()
+    shared.destroy()
+    return found
 
 
 def train(labelled: DataFrame, languages: LanguageModel) -> ToxicityModel:
@@ -305,8 +308,9 @@ def train(labelled: DataFrame, languages: LanguageModel) -> ToxicityModel:
     for row in texts.groupBy("fold", "toxic").count().collect():
         size[row["fold"], row["toxic"]] = row["count"]
     if not size.sum(axis=0).all():
-        only = 4.0 if size[:, 1].any() else -4.0
-        return ToxicityModel(np.zeros((2 * _TABLE, sum(WIDTHS) * FILTERS), np.float32), np.zeros(_N), np.zeros(_N), only, {"": 0.0})
+        values = np.zeros((_ROWS, DIMENSIONS), np.float32)
+        values[2 * _TABLE :].ravel()[_OTHERS - 1] = 4.0 if size[:, 1].any() else -4.0
+        return ToxicityModel(values, {"": 0.0})
     networks = _untrained_networks(texts, size)
     for i in range(ROUNDS):
         networks = _next_round(texts, networks, i)
@@ -317,7 +321,7 @@ def train(labelled: DataFrame, languages: LanguageModel) -> ToxicityModel:
 
     overall = threshold(found.groupby("step")[["texts", "toxic"]].sum(), 0.0)
     by_language = {lang: threshold(own.set_index("step"), overall) for lang, own in found.groupby("lang")}
-    return ToxicityModel(*_finished(networks[-1]), {"": overall} | by_language)
+    return ToxicityModel(_values(networks[-1]), {"": overall} | by_language)
 
 
 def score_toxicity(docs: DataFrame, languages: LanguageModel, model: ToxicityModel) -> DataFrame:
@@ -328,7 +332,7 @@ def score_toxicity(docs: DataFrame, languages: LanguageModel, model: ToxicityMod
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", 1 << 20):
+        for piece in pieces(batches, "text", 1 << 18):
             thresholds = shared.value.thresholds
             limits = np.array([thresholds.get(x, thresholds[""]) for x in piece.column("lang_pred").to_pylist()])
             scores = 1 / (1 + np.exp(-np.clip(raw_scores(piece.column("text"), shared.value) - limits, -50, 50)))
@@ -344,5 +348,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(read_documents(spark, tables_dir))
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out(0, 5)).select("doc_id", "toxic")
     languages = train_languages(docs.where(~held_out(0, 5)))
-    model = train(docs.join(labels.where("toxic IS NOT NULL"), "doc_id"), languages)
+    # A merge join reads texts in the order of doc_id, so that training sees them in the same order each time.
+    model = train(docs.join(labels.where("toxic IS NOT NULL").hint("merge"), "doc_id"), languages)
     return score_toxicity(docs, languages, model).select("doc_id", held_out(0, 5).alias("held_out"), "score", "predicted")

@@ -122,6 +122,17 @@ def test_toxicity_finds_marked_texts_it_has_not_seen(spark, docs):
     assert got[900].predicted == got[901].predicted == 0
 
 
+def test_toxicity_keeps_little_but_the_texts_on_disk(spark, docs, monkeypatch):
+    rows = table(spark, [(i, f"text {i}" + " scum" * (i % 4 == 0), "en") for i in range(80)])
+    sent, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda *args: sent.append(broadcast(*args)) or sent[-1])
+    languages = language.train(docs)
+    model = toxicity.train(rows.selectExpr("doc_id", "text", "int(doc_id % 4 = 0) AS toxic"), languages)
+    assert toxicity.score_toxicity(rows, languages, model).count() == 80
+    files = [x._path for x in sent]
+    assert len(files) > 3 and sum(os.path.getsize(x) for x in files if os.path.exists(x)) < 8 << 20
+
+
 def test_toxicity_learns_from_every_labelled_text(spark, tmp_path, monkeypatch):
     ids = spark.range(9000).selectExpr("id AS doc_id")
     ids.selectExpr("doc_id", "concat('text ', doc_id) AS text", "'en' AS lang", "'web' AS source").write.parquet(f"{tmp_path}/documents.parquet")
