@@ -27,6 +27,8 @@ from editpulse.operators import activity, edits
 from editpulse.sinks import files
 
 DEFAULT_DELAY = "10 seconds"
+# Reading a long log takes a task for so many rows.
+ROWS_PER_TASK = 250_000
 
 # Columns of the tables the jobs keep, for reading a log that holds no rows yet.
 USER_SECOND_SCHEMA = "username string, edit_time timestamp, edit_count bigint"
@@ -109,6 +111,9 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | N
     """
     log = files.read_batches(spark, path, schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    tasks = -(-log.count() // ROWS_PER_TASK)
+    if keys and tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        log = log.repartition(tasks, *keys)
     # A batch writes at most one row per key, so each column's value at the largest batch_id comes
     # from the same row; per-column max_by keeps fixed-width columns in a hash aggregation.
     return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values]).select(*keys, *values)

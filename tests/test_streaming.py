@@ -371,3 +371,15 @@ def test_a_compacted_log_reads_the_same(spark, tmp_path):
     files.compact_batches(spark, log, keys, jobs.USER_SECOND_SCHEMA, keep=1)
     assert table() == after
     assert held() == [(1, "B", 2, True), (2, "A", None, True), (3, "B", 4, True), (4, "A", 5, True), (5, "C", 6, True), (6, "A", 7, False)]
+
+
+def test_reading_a_long_log_takes_more_tasks_and_gives_the_same_rows(spark, tmp_path, monkeypatch):
+    log = str(tmp_path / "log")
+    for batch_id in range(2):
+        counts = spark.range(60).selectExpr("concat('user', id) AS username", f"id + {batch_id} AS edit_count")
+        files.write_batch(counts, log, batch_id)
+    short = jobs.read_latest(spark, log, ["username"], jobs.USER_SCHEMA)
+    monkeypatch.setattr(jobs, "ROWS_PER_TASK", 10)
+    long = jobs.read_latest(spark, log, ["username"], jobs.USER_SCHEMA)
+    assert long.rdd.getNumPartitions() == 12
+    assert sorted(long.collect()) == sorted(short.collect()) == sorted((f"user{i}", i + 1) for i in range(60))
